@@ -24,11 +24,11 @@ LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 
 # Forest settings: 300 trees and at least 2 rows per leaf by default. Spark
-# trees need a depth bound; 12 levels and 32 split bins keep a 300-tree forest
-# tractable at portfolio scale.
+# trees need a depth bound: each level aggregates split statistics for every
+# node of every tree, so 6 levels and 32 bins keep 300 trees tractable.
 FOREST_TREES = 300
 FOREST_MIN_ROWS_PER_LEAF = 2
-FOREST_MAX_DEPTH = 12
+FOREST_MAX_DEPTH = 6
 FOREST_MAX_BINS = 32
 
 

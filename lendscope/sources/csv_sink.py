@@ -49,16 +49,26 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> str:
+def write_csv(
+    df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False,
+    partition_by: str | None = None,
+) -> str:
     """Write ``df`` as CSV files under ``path`` (one file per partition by default).
 
     ``single_file`` coalesces to one task, meant only for small reports such as
-    a leaderboard or a one-row template.
+    a leaderboard or a one-row template. ``partition_by`` writes one folder per
+    value of that column (one file each), e.g. one scored export per batch.
     """
     out = csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    writer = out
+    if partition_by:
+        writer = out.repartition(col(partition_by))
+    w = writer.write.mode(mode).options(**_WRITE_OPTIONS)
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.csv(path)
     return path
 
 
