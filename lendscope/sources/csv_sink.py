@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from lendscope.functions.columns import col, is_float_type
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+LOCAL_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -25,6 +26,7 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "timestampNTZFormat": LOCAL_TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
 }
 
@@ -36,6 +38,7 @@ _READ_OPTIONS = {
     "multiLine": "true",
     "mode": "FAILFAST",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "timestampNTZFormat": LOCAL_TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
 }
 
