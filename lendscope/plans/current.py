@@ -1,7 +1,7 @@
 """Current views of versioned tables: the portfolio and the repayment status.
 
-Both jobs reduce their input to the latest version per loan and can merge the
-result into a stored table keyed by ``loan_id`` (see :func:`upsert_table`).
+Both jobs reduce their input to the latest version per loan and merge the
+result into a stored table keyed by ``loan_id`` (see :func:`merge_into`).
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope import portfolio as P
-from lendscope.operators.versions import latest_by_key, latest_status, merge_latest
-from lendscope.sources.tables import read_table
+from lendscope.operators.versions import latest_by_key, latest_status
+from lendscope.sources.tables import new_output_dir, read_table
 
 
 def current_portfolio(book: DataFrame) -> DataFrame:
@@ -45,17 +45,33 @@ SELECT loan_id, status, reported_at, reports FROM (
 """
 
 
-def upsert_table(spark: SparkSession, stored_path: str | None, updates: DataFrame,
-                 out_path: str) -> DataFrame:
-    """Merge ``updates`` into the table at ``stored_path`` and write it to ``out_path``.
+def merge_into(updates: DataFrame, table_dir: str, batch: str) -> None:
+    """Add a batch of records to a keyed table stored as batch folders.
 
-    Newer versions replace stored ones; re-delivered or older versions change
-    nothing. The merged table is written as a new snapshot, so a failed write
-    never damages the stored one.
+    Writing the same batch name again replaces that batch, so a retried job
+    never counts records twice; :func:`read_current` merges on read.
     """
-    if stored_path:
-        merged = merge_latest(spark.read.parquet(stored_path), updates, [P.LOAN_KEY], [P.LOAN_VERSION])
-    else:
-        merged = current_portfolio(updates)
-    merged.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    updates.write.mode("overwrite").parquet(f"{table_dir}/batch={batch}")
+
+
+def read_current(spark: SparkSession, table_dir: str, key: list[str], order: list[str],
+                 columns: list[str]) -> DataFrame:
+    """Current rows of a keyed table: per key, the row with the greatest ``order``."""
+    stored = spark.read.parquet(table_dir).select(*columns)
+    return latest_by_key(stored, key, order)
+
+
+def portfolio_current_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the reduced loan records into a current table keyed by loan_id and read it."""
+    table = out_dir or new_output_dir(spark, "current-portfolio")
+    book = read_table(spark, root, "loan_book")
+    merge_into(current_portfolio(book), table, "loan_book")
+    return read_current(spark, table, [P.LOAN_KEY], [P.LOAN_VERSION], book.columns)
+
+
+def outcome_status_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the current repayment status of every loan into a status table and read it."""
+    table = out_dir or new_output_dir(spark, "loan-status")
+    status = latest_status(read_table(spark, root, "loan_outcomes"))
+    merge_into(status, table, "loan_outcomes")
+    return spark.read.parquet(table).select(P.LOAN_KEY, "status", "reported_at", "reports")

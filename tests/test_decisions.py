@@ -22,6 +22,8 @@ CASES = [
     (decisions.risk_bands, decisions.RISK_BAND_SQL),
     (decisions.decision_outcome_backtest, decisions.DECISION_OUTCOME_BACKTEST_SQL),
     (current.portfolio_current_view, current.PORTFOLIO_CURRENT_VIEW_SQL),
+    (current.portfolio_current_table, current.PORTFOLIO_CURRENT_VIEW_SQL),
+    (current.outcome_status_table, current.OUTCOME_LATEST_STATUS_SQL),
     (current.outcome_latest_status, current.OUTCOME_LATEST_STATUS_SQL),
 ]
 
