@@ -26,11 +26,12 @@ VERSION = ["model_name", "model_version"]
 
 
 def loan_labels(book: DataFrame) -> DataFrame:
-    """(loan_id, label): the target of each loan's latest ingested record."""
-    latest = F.max(F.struct(P.LOAN_VERSION, P.TARGET))
-    return book.groupBy(P.LOAN_KEY).agg(latest.alias("__v")).select(
-        P.LOAN_KEY, F.col(f"__v.{P.TARGET}").alias("label")
-    )
+    """(loan_id, label): the target of each loan's latest ingested record.
+
+    ``max_by`` keeps fixed-width buffers, so this is a hash aggregate with
+    map-side combining (records tied on ingested_at are identical).
+    """
+    return book.groupBy(P.LOAN_KEY).agg(F.max_by(P.TARGET, P.LOAN_VERSION).alias("label"))
 
 
 def scored_pairs(decisions: DataFrame, labels: DataFrame) -> DataFrame:
