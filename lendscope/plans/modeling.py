@@ -349,7 +349,9 @@ def train_and_compare(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = split_portfolio(df, test_size, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    # Reliable checkpoint on shared storage: cuts the lineage and freezes the
+    # split, so a lost executor never changes which rows are held out.
+    rows = split_portfolio(df, test_size, seed).checkpoint(eager=True)
     train = rows.where(F.col("split") == TRAIN)
     test = rows.where(F.col("split") == TEST)
     if balanced:
@@ -387,7 +389,6 @@ def train_and_compare(
     write_csv(metrics.orderBy(F.col("roc_auc").desc_nulls_last(), "model"), f"{out_dir}/leaderboard",
               single_file=True)
     counts.unpersist()
-    rows.unpersist()
     return TrainingResult(fitted, metrics, paths, out_dir)
 
 

@@ -41,14 +41,14 @@ def test_rare_class_is_unstratified():
 
 
 def test_split_ignores_partitioning_and_splits_copies_exactly(spark):
-    # Rows with a key repeated 40 times among 200 distinct keys.
-    rows = [(k, k % 3 == 0 and 1 or 0) for k in range(200)] + [(7, 0)] * 40
+    # 200 distinct keys plus copies of one key that make up a third of all rows.
+    rows = [(k, k % 3 == 0 and 1 or 0) for k in range(200)] + [(7, 0)] * 100
     df = spark.createDataFrame(rows, "k long, y int")
     a = stratified_split(df.repartition(1), "y", ["k"]).groupBy("split", "y").count()
     b = stratified_split(df.repartition(7), "y", ["k"]).groupBy("split", "y").count()
     assert sorted(a.collect()) == sorted(b.collect())
     test = {(r["y"]): r["count"] for r in a.collect() if r["split"] == "test"}
-    n, p = 240, sum(1 for _, y in rows if y == 1)
+    n, p = len(rows), sum(1 for _, y in rows if y == 1)
     t = int(np.ceil(0.2 * n))
     assert test[1] == int(np.floor(t * p / n + 0.5)) and test[0] == t - test[1]
     keys_a = {r.k for r in stratified_split(df.repartition(3), "y", ["k"]).where("split = 'test'").collect()}
