@@ -60,9 +60,34 @@ class FittedModel:
         return cls(meta["name"], PipelineModel.load(f"{path}/pipeline"), FeatureStats.from_json(meta["stats"]))
 
 
-def _weights(df: DataFrame, weight_col: str | None) -> float:
+# Iterative fits pass over the cached training rows once per iteration; aim for
+# at least this many rows per task so task overhead does not dominate.
+ROWS_PER_PARTITION = 10_000
+
+
+def training_frame(df: DataFrame) -> tuple[DataFrame, int]:
+    """Cache ``df`` for iterative fitting, spread over enough partitions.
+
+    A small input read from few files can arrive as one or two partitions, which
+    would leave every iteration to a single task; it is repartitioned up to the
+    cluster's parallelism (one partition per ~10k rows). Larger inputs already
+    have many partitions and are cached as they are, with no extra shuffle.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    want = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
+    if cached.rdd.getNumPartitions() >= want:
+        return cached, n
+    spread = cached.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    cached.unpersist()
+    return spread, n
+
+
+def _weights(df: DataFrame, weight_col: str | None, n: int) -> float:
     if weight_col is None:
-        return float(df.count())
+        return float(n)
     return float(df.agg(F.sum(weight_col)).first()[0])
 
 
@@ -76,9 +101,10 @@ def fit_logistic(
     1 / (sum of weights); the intercept is not penalised and no extra
     standardisation is applied to the already-scaled features.
     """
-    features = prep.transform(train).select(FEATURES, label, *([weight_col] if weight_col else []))
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    total = _weights(features, weight_col)
+    features, n = training_frame(
+        prep.transform(train).select(FEATURES, label, *([weight_col] if weight_col else []))
+    )
+    total = _weights(features, weight_col, n)
     lr = LogisticRegression(
         featuresCol=FEATURES, labelCol=label, maxIter=max_iter, tol=tol, regParam=1.0 / total,
         elasticNetParam=0.0, standardization=False, fitIntercept=True, family="binomial",
@@ -96,8 +122,9 @@ def fit_forest(
     seed: int = 42,
 ) -> FittedModel:
     """Random forest: Gini, bootstrap, sqrt(p) features per split, 2+ rows per leaf."""
-    features = prep.transform(train).select(FEATURES, label, *([weight_col] if weight_col else []))
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    features, _ = training_frame(
+        prep.transform(train).select(FEATURES, label, *([weight_col] if weight_col else []))
+    )
     rf = RandomForestClassifier(
         featuresCol=FEATURES, labelCol=label, numTrees=trees, maxDepth=max_depth, maxBins=max_bins,
         minInstancesPerNode=FOREST_MIN_ROWS_PER_LEAF, featureSubsetStrategy="sqrt", impurity="gini",
