@@ -75,9 +75,23 @@ def write_csv(
     return path
 
 
+# Read-side stand-in for a quoted empty field (""), so it is not taken for NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with a known schema."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    """Read CSV written by :func:`write_csv` back with a known schema.
+
+    An unquoted empty field is NULL and a quoted empty field is the empty string.
+    """
+    raw = spark.read.schema(schema).options(**_READ_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    out = []
+    for f in schema.fields:
+        c = col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        out.append(c.alias(f.name))
+    return raw.select(*out)
 
 
 def round_trip(df: DataFrame, path: str) -> DataFrame:

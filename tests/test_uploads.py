@@ -98,3 +98,22 @@ def test_dataset_dir_scan_matches_sql(spark, sf001):
 def test_csv_round_trip(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_matches(uploads.csv_sink(spark, root), root, uploads.CSV_SINK_SQL)
+
+
+def test_csv_sink_round_trips_awkward_text(spark, tmp_path):
+    from lendscope.sources.csv_sink import round_trip
+
+    # Made-up notes covering quotes, commas, tabs, line breaks, non-ASCII, empty and null.
+    rows = [
+        (1, 'said "call back", then left', 1.5),
+        (2, " leading and trailing\t", float("nan")),
+        (3, "two\nlines", None),
+        (4, "revisión manual 通过", 0.1 + 0.2),
+        (5, "", 2.0),
+        (6, None, 3.0),
+    ]
+    df = spark.createDataFrame(rows, "id long, note string, x double")
+    back = {r.id: (r.note, r.x) for r in round_trip(df, str(tmp_path / "out")).collect()}
+    for i, note, x in rows:
+        want_x = None if x is None or x != x else x
+        assert back[i] == (note, want_x)
