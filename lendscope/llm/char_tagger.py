@@ -111,7 +111,7 @@ class CharTagger:
             **self._run_back("back", ids, back_trace, state_slope[:, :, self.hidden:]),
         }
 
-    def fit(self, ids: np.ndarray, tags: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.01, seed: int = 0) -> None:
+    def fit(self, ids: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 48, rate: float = 0.01, seed: int = 0) -> None:
         """Train with Adam on random batches; the rate falls linearly to zero."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}

@@ -97,7 +97,7 @@ def _tags(spans: list[tuple[str, int, int]], start: int) -> list[int]:
     return tags
 
 
-def train(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans", most_windows: int = 4000, steps: int = 400) -> CharTagger:
+def train(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans", most_windows: int = 4000, steps: int = 300) -> CharTagger:
     """Train the tagger on labelled spans (``kind, start, end``).
 
     At most ``most_windows`` windows are used, chosen by a hash of their text. With
