@@ -87,7 +87,6 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     deleted = repeated_runs(docs, id_col, text_col, min_words).groupBy(*_KEY).agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))).alias("_deleted")
     ).withColumnsRenamed({"_id": "_in", "_text_hash": "_in_hash"})
-    deleted = stored(deleted, "repeated-lines")  # its size is then known, and a small one is broadcast
     # The lines travel through the join as an array, so each can be picked by its number afterwards.
     source = _keyed(docs, id_col, text_col).withColumn(text_col, F.split(F.col(f"`{text_col}`"), "\n"))
     lines = F.col(f"`{text_col}`")
@@ -96,6 +95,6 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
     )
     same = F.col("_id").eqNullSafe(F.col("_in")) & (F.col("_text_hash") == F.col("_in_hash"))
-    return source.join(deleted, same, "left").withColumn(text_col, text).select(
+    return source.join(deleted.hint("shuffle_hash"), same, "left").withColumn(text_col, text).select(
         *(F.col(f"`{c}`") for c in docs.columns)
     )
