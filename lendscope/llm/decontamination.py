@@ -88,45 +88,47 @@ def scan(text: str | None, tables: list[PatternTable]) -> tuple[int, list[tuple[
     return len(words), merge_spans(list(spans)), sorted(items)
 
 
+def _benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int) -> list[DataFrame]:
+    """Id and text of the benchmark items, split into blocks of about ``block_bytes`` of text."""
+    source = benchmark.select(
+        F.coalesce(F.col(f"`{item_col}`").cast("string"), F.lit("null")).alias("item"),
+        F.col(f"`{text_col}`").alias("text"),
+    )
+    blocks = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    return [source.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text", window: int = 13, table_bytes: int = 4 << 20,
+    item_col: str = "item_id", item_text_col: str = "text", window: int = 13, block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Per document: id, ``text_hash``, ``n_words``, ``hits`` (word spans, end exclusive) and ``items``.
 
-    The benchmark is searched in blocks of about ``table_bytes`` of text, each held
-    in memory on its own, so it may be larger than memory. NULL and
-    empty texts have no words and no hits; a NULL item id is reported as ``null``.
-    An empty benchmark finds nothing.
+    The benchmark is searched in blocks of about ``block_bytes`` of text, each held
+    in memory on its own, so it may be larger than memory. NULL and empty texts have
+    no words and no hits; a NULL item id is reported as ``null``. An empty benchmark
+    finds nothing.
     """
-    spark = docs.sparkSession
-    item_text = F.col(f"`{item_text_col}`")
-    source = benchmark.select(
-        F.coalesce(F.col(f"`{item_col}`").cast("string"), F.lit("null")).alias("item"), item_text.alias("text")
-    )
-    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // table_bytes + 1
-    parts = []
-    for block in range(blocks):
-        items = source.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast([tuple(row) for row in items])
-        found = docs.select(
-            F.col(f"`{id_col}`").alias(id_col), F.xxhash64(F.col(f"`{text_col}`")).alias("text_hash"),
-            _scanner(shared, window)(F.col(f"`{text_col}`").cast("string")).alias("scan"),
-        ).select(id_col, "text_hash", "scan.*")
-        parts.append(found if blocks == 1 else stored(found, "benchmark-hits"))
-    if blocks == 1:
+    text = F.col(f"`{text_col}`")
+    source = docs.select(F.col(f"`{id_col}`").alias(id_col), F.xxhash64(text).alias("text_hash"), text.cast("string").alias("_text"))
+    blocks = _benchmark_blocks(benchmark, item_col, item_text_col, block_bytes)
+    parts = [source.withColumn("scan", _scan(F.col("_text"), b, window)).select(id_col, "text_hash", "scan.*") for b in blocks]
+    if len(parts) == 1:
         return parts[0]
-    merged = reduce(DataFrame.union, parts).groupBy(id_col, "text_hash").agg(
-        F.first("n_words").alias("n_words"),
-        F.flatten(F.collect_list("hits")).alias("hits"),
+    merged = reduce(DataFrame.union, [stored(p, "benchmark-hits") for p in parts]).groupBy(id_col, "text_hash").agg(
+        F.first("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-        (F.count("*") / blocks).cast("int").alias("rows"),
+        (F.count("*") / len(parts)).cast("int").alias("rows"),
     )
-    return merged.withColumn("hits", _merged(F.col("hits"))).withColumn("rows", F.explode(F.array_repeat(F.lit(1), F.col("rows")))).drop("rows")
+    # Rows that repeat id and text were merged above and are counted out again.
+    return merged.withColumn("hits", _merged(F.col("hits"))).withColumn(
+        "rows", F.explode(F.array_repeat(F.lit(1), F.col("rows")))
+    ).drop("rows")
 
 
-def _scanner(shared, window: int):
+def _scan(text: Column, items: DataFrame, window: int) -> Column:
+    """Result of :func:`scan` for a text column and one block of benchmark items."""
+    shared = items.sparkSession.sparkContext.broadcast([tuple(row) for row in items.collect()])
     tables: list = []
 
     @pandas_udf(_SCAN)
@@ -140,7 +142,7 @@ def _scanner(shared, window: int):
             "items": [r[2] for r in rows],
         })
 
-    return run
+    return run(text)
 
 
 def _merged(spans: Column) -> Column:
@@ -162,13 +164,24 @@ def is_contaminated(n_words: Column, n_hit: Column) -> Column:
     return (n_hit > 0) & (n_hit * 20 >= n_words)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``docs`` without the contaminated ones; the others stay as they are."""
-    found = benchmark_overlap(docs, benchmark, id_col, text_col, **settings)
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    item_col: str = "item_id", item_text_col: str = "text", window: int = 13, block_bytes: int = 4 << 20,
+) -> DataFrame:
+    """``docs`` without the contaminated ones; the others stay as they are.
+
+    A benchmark of one block is searched where the documents are read, without a
+    shuffle; with more blocks the hits of a document are brought together first.
+    """
+    text = F.col(f"`{text_col}`")
+    blocks = _benchmark_blocks(benchmark, item_col, item_text_col, block_bytes)
+    if len(blocks) == 1:
+        scanned = docs.withColumn("_scan", _scan(text.cast("string"), blocks[0], window))
+        found = F.col("_scan")
+        return scanned.where(~is_contaminated(found["n_words"], hit_words(found["hits"]))).drop("_scan")
+    found = benchmark_overlap(docs, benchmark, id_col, text_col, item_col, item_text_col, window, block_bytes)
     bad = found.where(is_contaminated(F.col("n_words"), hit_words(F.col("hits")))).select(
         F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")
     ).distinct()
-    text_hash = F.xxhash64(F.col(f"`{text_col}`"))
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
-    # Stored first, so that its size is known and a small one is broadcast.
-    return docs.join(stored(bad, "contaminated"), same, "left_anti")
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    return docs.join(bad.hint("shuffle_hash"), same, "left_anti")

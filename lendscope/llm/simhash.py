@@ -217,5 +217,4 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ).distinct()
     text_hash = F.xxhash64(F.col(f"`{text_col}`"))
     same = (F.col(f"`{id_col}`") == F.col("_id")) & (text_hash == F.col("_hash"))
-    # Stored first, so that its size is known and a small one is broadcast.
-    return docs.join(stored(drop, "near-duplicates"), same, "left_anti")
+    return docs.join(drop.hint("shuffle_hash"), same, "left_anti")
