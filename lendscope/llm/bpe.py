@@ -4,20 +4,34 @@ A long text is halved until its pieces are short, the pieces are encoded in
 parallel, and neighbours are joined pairwise. Only a window around each join is
 encoded again; it grows until its tokens agree with those on both sides, which
 makes the result equal to encoding the text in one go.
+
+Byte-level BPE never merges across the words its split pattern finds, so the
+tokens of a word are computed once and remembered.
 """
 
 from __future__ import annotations
 
 import json
 from functools import cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, SparkSession
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
+from lendscope.llm.storage import bounded_batches
+
 PIECE_CHARS = 8192
+_REMEMBERED_WORDS = 100_000
+_SLICE_ROWS = 32
+
+#: Split pattern of the tokenizer's byte-level words.
+_WORDS = regex.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 _FIRST_WINDOW = 16
 
 _SPACE = np.isin(np.arange(256), [10, 32])
@@ -45,32 +59,44 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.piece_chars = piece_chars
         special = {t["id"]: t["content"] for t in json.loads(definition).get("added_tokens", [])}
+        self.special = list(special.values())
         values = byte_values()
-        self.token_bytes = [
+        self.token_bytes = np.array([
             (special[i].encode() if i in special else bytes(values[c] for c in self.tokenizer.id_to_token(i) or ""))
             for i in range(self.tokenizer.get_vocab_size())
-        ]
+        ], dtype=object)
         self.lengths = np.array([len(b) for b in self.token_bytes])
-
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        self.known: dict[str, bytes] = {}
+
+    def _encode_pieces(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of short texts; words not met before are encoded in one parallel batch."""
+        # A special token may cut through words, so texts with one are treated as a single word.
+        words = [[t] if any(s in t for s in self.special) else _WORDS.findall(t) for t in texts]
+        if len(self.known) > _REMEMBERED_WORDS:
+            self.known.clear()
+        new = [w for w in set(chain.from_iterable(words)) if w not in self.known]
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(encoded.ids, dtype=np.int32).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype=np.int32) for w in words]
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of one text of any length."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        short = [t if len(t) <= self.piece_chars else "" for t in texts]
-        encoded = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
-        return [
-            e.ids if len(t) <= self.piece_chars else self.encode_long(t).tolist()
-            for t, e in zip(texts, encoded)
-        ]
+        encoded = self._encode_pieces([t if len(t) <= self.piece_chars else "" for t in texts])
+        return [e if len(t) <= self.piece_chars else self.encode_long(t) for t, e in zip(texts, encoded)]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(self.token_bytes[ids]).decode("utf-8", "replace")
 
     def encode_long(self, text: str) -> np.ndarray:
         """Ids of a long text: halves are encoded in parallel and joined pairwise."""
         pieces = [text]
         while max(map(len, pieces)) > self.piece_chars:
             pieces = [half for p in pieces for half in (p[:len(p) // 2], p[len(p) // 2:]) if half]
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        parts = [(p.encode(), np.array(e.ids, dtype=np.int64)) for p, e in zip(pieces, encoded)]
+        parts = [(p.encode(), ids) for p, ids in zip(pieces, self._encode_pieces(pieces))]
         while len(parts) > 1:
             pairs = [self._join(*parts[i:i + 2]) for i in range(0, len(parts) - 1, 2)]
             parts = pairs + parts[len(pairs) * 2:]
@@ -86,9 +112,7 @@ class TextEncoder:
             start, end = left_cuts[first], right_cuts[last]
             whole_left, whole_right = first == 0, last == len(right[1])
             if not (_inside_character(data, start) or _inside_character(data, end)):
-                ids = np.array(
-                    self.tokenizer.encode(data[start:end].decode(), add_special_tokens=False).ids, dtype=np.int64
-                )
+                ids = self._encode_pieces([data[start:end].decode()])[0]
                 cuts = start + np.concatenate([[0], np.cumsum(self.lengths[ids])])
                 a = start if whole_left else _agreed(data, left_cuts[first:], cuts, start, middle)
                 b = end if whole_right else _agreed(data, right_cuts[:last + 1], cuts, middle, end)
@@ -136,16 +160,34 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def _encoder(shared, encoders: list) -> TextEncoder:
+    """The worker's encoder, built on first use."""
+    if not encoders:
+        encoders.append(TextEncoder(shared.value))
+    return encoders[0]
+
+
+def _encoded(encoder: TextEncoder, texts: pa.Array) -> list[np.ndarray]:
+    rows = []
+    for start in range(0, len(texts), _SLICE_ROWS):
+        rows += encoder.encode_all([t or "" for t in texts.slice(start, _SLICE_ROWS).to_pylist()])
+    return rows
+
+
+def _id_lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
+
+
 def encode(spark: SparkSession, text: Column, definition: str) -> Column:
     """Token ids of a text column as an array; NULL counts as empty."""
     shared, encoders = spark.sparkContext.broadcast(definition), []
 
-    @pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
-        if not encoders:
-            encoders.append(TextEncoder(shared.value))
-        return pd.Series(encoders[0].encode_all([t or "" for t in texts]), dtype=object)
+    @arrow_udf("array<int>")
+    def run(texts: pa.Array) -> pa.Array:
+        return _id_lists(_encoded(_encoder(shared, encoders), texts))
 
+    bounded_batches()
     return run(text)
 
 
@@ -153,10 +195,26 @@ def decode(spark: SparkSession, ids: Column, definition: str) -> Column:
     """Text of a column of token ids; NULL stays NULL."""
     shared, encoders = spark.sparkContext.broadcast(definition), []
 
-    @pandas_udf("string")
-    def run(rows: pd.Series) -> pd.Series:
-        if not encoders:
-            encoders.append(TextEncoder(shared.value))
-        return pd.Series([None if r is None else encoders[0].decode(r) for r in rows], dtype=object)
+    @arrow_udf("string")
+    def run(rows: pa.Array) -> pa.Array:
+        encoder = _encoder(shared, encoders)
+        texts = (encoder.decode(r.values.to_numpy(zero_copy_only=False)) if r.is_valid else None for r in rows)
+        return pa.array(texts, pa.string())
 
+    bounded_batches()
     return run(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, definition: str) -> Column:
+    """Struct of the token ids of a text column and the text decoded from them; NULL counts as empty."""
+    shared, encoders = spark.sparkContext.broadcast(definition), []
+
+    @arrow_udf("ids array<int>, decoded string")
+    def run(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(shared, encoders)
+        rows = _encoded(encoder, texts)
+        decoded = pa.array(map(encoder.decode, rows), pa.string())
+        return pa.StructArray.from_arrays([_id_lists(rows), decoded], ["ids", "decoded"])
+
+    bounded_batches()
+    return run(text)

@@ -117,8 +117,7 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode and decode each text of ``docs`` with the tokenizer file and digest both results."""
     definition = bpe.read_definition(spark, tokenizer)
-    encoded = docs.select("doc_id", bpe.encode(spark, F.col("text"), definition).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(spark, F.col("ids"), definition).alias("decoded"))
+    decoded = docs.select("doc_id", bpe.round_trip(spark, F.col("text"), definition).alias("t")).select("doc_id", "t.*")
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         _hex_digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), _hex_digest(F.col("decoded")).alias("decoded_sha256"),

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.sources.tables import new_output_dir
 
 _SAMPLE_STEPS = 1_000_000
+_BATCH_BYTES = 8 << 20
+
+
+def bounded_batches() -> None:
+    """Have the session hand texts to Python in batches of a few megabytes, however long the texts are."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
