@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lendscope.llm.storage import stored
+from lendscope.llm.storage import bounded_batches, stored
 from lendscope.llm.words import plain_words
 
 _SCAN = "n_words bigint, hits array<struct<start:int,end:int>>, items array<string>"
@@ -142,6 +142,7 @@ def _scan(text: Column, items: DataFrame, window: int) -> Column:
             "items": [r[2] for r in rows],
         })
 
+    bounded_batches()
     return run(text)
 
 
@@ -151,6 +152,7 @@ def _merged(spans: Column) -> Column:
         merged = [merge_spans([(x["start"], x["end"]) for x in row]) for row in rows]
         return pd.Series([[{"start": a, "end": b} for a, b in row] for row in merged], dtype=object)
 
+    bounded_batches()
     return run(spans)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lendscope.llm.storage import in_sample
+from lendscope.llm.storage import bounded_batches, in_sample
 
 UNDETERMINED = "und"
 _LONGEST = 5
@@ -120,4 +120,5 @@ def language_of(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
         rows = [shared.value.predict(t, remembered) for t in texts]
         return pd.DataFrame({"lang": [r[0] for r in rows], "score": [r[1] for r in rows]})
 
+    bounded_batches()
     return run(text)

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
+from lendscope.llm.storage import bounded_batches
 from lendscope.llm.words import plain_words
 
 #: Wording of common license notices.
@@ -149,6 +150,7 @@ def license_notices(text: Column, notices: dict[str, str] | None = None, coverag
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series([_spans(finder, t) for t in texts], dtype=object)
 
+    bounded_batches()
     return run(text)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.char_tagger import CharTagger, codes
-from lendscope.llm.storage import in_sample
+from lendscope.llm.storage import bounded_batches, in_sample
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW = 80
@@ -134,6 +134,7 @@ def pattern_matches(text: Column) -> Column:
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series([_as_rows(pattern_spans(t)) for t in texts], dtype=object)
 
+    bounded_batches()
     return run(text)
 
 
@@ -207,4 +208,5 @@ def personal_data(docs: DataFrame, text: Column, tagger: CharTagger) -> Column:
         base, spans = find_all([t or "" for t in texts], shared.value)
         return pd.DataFrame({"base": [_as_rows(s) for s in base], "spans": [_as_rows(s) for s in spans]})
 
+    bounded_batches()
     return run(text)

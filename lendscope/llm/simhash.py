@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.components import connected_components
-from lendscope.llm.storage import stored
+from lendscope.llm.storage import bounded_batches, stored
 from lendscope.llm.words import spaced_words
 
 BITS = 64
@@ -66,6 +66,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     def compute(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
+    bounded_batches()
     return compute(text)
 
 
@@ -197,8 +198,12 @@ def near_duplicate_groups(
     linked = roots.join(distinct, roots["node"] == distinct["fingerprint"])
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
     groups = roots.join(firsts, "root").select(F.col("node").alias("fingerprint"), "group_id")
-    component = distinct.join(groups, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")
+    # Stored, so that the join below reads two plain tables and a fingerprint shared by many documents can be split.
+    component = stored(
+        distinct.join(groups, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")
+        ),
+        "components",
     )
     return marked.join(component, "fingerprint").select(id_col, "fingerprint", "component_id", "text_hash")
 

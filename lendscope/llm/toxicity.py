@@ -9,6 +9,7 @@ trusted.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lendscope.llm.storage import in_sample
+from lendscope.llm.storage import bounded_batches, in_sample
 from lendscope.llm.words import plain_words
 
 _FOLDS = 5
@@ -103,6 +104,12 @@ def fit_chain(labels: list[str], words: dict[bytes, int], x: np.ndarray, y: np.n
     return ClassifierChain(labels, words, weights)
 
 
+def distinct_words(text: Column) -> Column:
+    """The distinct words that :func:`plain_words` finds, as strings."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.array_distinct(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")), "")
+
+
 def train(
     docs: DataFrame, labels: DataFrame, label_cols: list[str], id_col: str = "doc_id", text_col: str = "text",
     rows: int = 10_000, words_per_label: int = 150,
@@ -119,12 +126,8 @@ def train(
     # The sample has a bounded number of narrow rows.
     taught = docs.select(key.alias("_id"), F.col(f"`{text_col}`").alias("_text")).join(F.broadcast(sample), "_id")
 
-    @pandas_udf("array<binary>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(set(plain_words(t))) for t in texts], dtype=object)
-
     ys = [f"_y{i}" for i in range(len(label_cols))]
-    counts = taught.select(*ys, F.explode(distinct_words("_text")).alias("word")).groupBy("word").agg(
+    counts = taught.select(*ys, F.explode(distinct_words(F.col("_text"))).alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), *(F.sum(y).alias(y) for y in ys)
     ).where("n >= 5")
     totals = taught.agg(F.count("*").alias("n"), *(F.sum(y).alias(y) for y in ys)).first()
@@ -134,7 +137,7 @@ def train(
     for y in ys:
         share = (totals[y] or 0) / totals["n"]
         surprise = F.abs(F.col(y) - F.col("n") * share) / F.sqrt(F.col("n") * max(share * (1 - share), 1e-9))
-        telling |= {bytes(r["word"]) for r in counts.orderBy(F.desc(surprise), "word").limit(words_per_label).collect()}
+        telling |= {r["word"].encode() for r in counts.orderBy(F.desc(surprise), "word").limit(words_per_label).collect()}
     words = {w: i for i, w in enumerate(sorted(telling))}
 
     @pandas_udf("present array<int>, traits array<double>")
@@ -158,4 +161,5 @@ def probabilities(docs: DataFrame, text: Column, chain: ClassifierChain) -> Colu
     def run(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.probabilities(t) for t in texts], columns=chain.labels)
 
+    bounded_batches()
     return run(text)
