@@ -178,12 +178,12 @@ def drop_contaminated(
     text = F.col(f"`{text_col}`")
     blocks = _benchmark_blocks(benchmark, item_col, item_text_col, block_bytes)
     if len(blocks) == 1:
-        scanned = docs.withColumn("_scan", _scan(text.cast("string"), blocks[0], window))
-        found = F.col("_scan")
-        return scanned.where(~is_contaminated(found["n_words"], hit_words(found["hits"]))).drop("_scan")
+        scanned = docs.withColumn("__scan", _scan(text.cast("string"), blocks[0], window))
+        found = F.col("__scan")
+        return scanned.where(~is_contaminated(found["n_words"], hit_words(found["hits"]))).drop("__scan")
     found = benchmark_overlap(docs, benchmark, id_col, text_col, item_col, item_text_col, window, block_bytes)
     bad = found.where(is_contaminated(F.col("n_words"), hit_words(F.col("hits")))).select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")
+        F.col(id_col).alias("__drop_id"), F.col("text_hash").alias("__drop_hash")
     ).distinct()
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col("__drop_id")) & (F.xxhash64(text) == F.col("__drop_hash"))
     return docs.join(bad.hint("shuffle_hash"), same, "left_anti")

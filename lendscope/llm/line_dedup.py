@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.storage import stored
 
-_KEY = ["_id", "_text_hash"]
+_KEY = ["__doc", "__text_hash"]
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.withColumns({"_id": F.col(f"`{id_col}`"), "_text_hash": F.xxhash64(F.col(f"`{text_col}`"))})
+    return docs.withColumns({"__doc": F.col(f"`{id_col}`"), "__text_hash": F.xxhash64(F.col(f"`{text_col}`"))})
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -48,7 +48,7 @@ def _run(window: WindowSpec) -> Column:
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """First and last line of each later repeated run: ``_id``, ``_text_hash``, ``first_line``, ``last_line``.
+    """First and last line of each later repeated run: ``__doc`` (id), ``__text_hash``, ``first_line``, ``last_line``.
 
     Runs hold at least ``min_words`` words. Overlapping runs are listed singly.
     """
@@ -72,7 +72,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     shared = runs.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matched = runs.join(shared, "fingerprint")
-    place = F.struct("_id", "_text_hash", "first_line")
+    place = F.struct("__doc", "__text_hash", "first_line")
     firsts = matched.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return matched.join(firsts, "content").where(place > F.col("first")).select(*_KEY, "first_line", "last_line")
 
@@ -85,16 +85,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text throughout becomes empty.
     """
     deleted = repeated_runs(docs, id_col, text_col, min_words).groupBy(*_KEY).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))).alias("_deleted")
-    ).withColumnsRenamed({"_id": "_in", "_text_hash": "_in_hash"})
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))).alias("__deleted")
+    ).withColumnsRenamed({"__doc": "__in", "__text_hash": "__in_hash"})
     # The lines travel through the join as an array, so each can be picked by its number afterwards.
     source = _keyed(docs, id_col, text_col).withColumn(text_col, F.split(F.col(f"`{text_col}`"), "\n"))
     lines = F.col(f"`{text_col}`")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_deleted"))
-    text = F.when(F.col("_deleted").isNull(), F.array_join(lines, "\n")).otherwise(
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__deleted"))
+    text = F.when(F.col("__deleted").isNull(), F.array_join(lines, "\n")).otherwise(
         F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
     )
-    same = F.col("_id").eqNullSafe(F.col("_in")) & (F.col("_text_hash") == F.col("_in_hash"))
+    same = F.col("__doc").eqNullSafe(F.col("__in")) & (F.col("__text_hash") == F.col("__in_hash"))
     return source.join(deleted.hint("shuffle_hash"), same, "left").withColumn(text_col, text).select(
         *(F.col(f"`{c}`") for c in docs.columns)
     )

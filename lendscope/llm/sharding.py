@@ -18,8 +18,8 @@ _ROUNDS = 8
 _MOST_WALKS = 64
 
 
-def number_rows(df: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """``df`` with ``row_number`` from 0 without gaps, and the number of rows.
+def number_rows(df: DataFrame, key: str, name: str = "row_number") -> tuple[DataFrame, int]:
+    """``df`` with a column ``name`` numbering its rows from 0 without gaps, and the number of rows.
 
     The numbers follow from the keys alone: rows are dealt into a fixed number of
     buckets by a hash of the key, numbered by key within each bucket and moved up
@@ -27,18 +27,18 @@ def number_rows(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     of their other columns; full copies are interchangeable.
     """
     bucket = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(_NUMBER_BUCKETS))
-    sizes = df.groupBy(bucket.alias("_bucket")).count().collect()  # at most _NUMBER_BUCKETS rows
+    sizes = df.groupBy(bucket.alias("__bucket")).count().collect()  # at most _NUMBER_BUCKETS rows
     starts, total = [], 0
     for row in sorted(sizes):
-        starts.append((row["_bucket"], total))
+        starts.append((row["__bucket"], total))
         total += row["count"]
-    offsets = df.sparkSession.createDataFrame(starts, "_bucket bigint, _start bigint")
+    offsets = df.sparkSession.createDataFrame(starts, "__bucket bigint, __start bigint")
     hashable = [F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
     order = F.row_number().over(
-        Window.partitionBy("_bucket").orderBy(F.col(f"`{key}`"), F.xxhash64(*hashable))
+        Window.partitionBy("__bucket").orderBy(F.col(f"`{key}`"), F.xxhash64(*hashable))
     ).cast("bigint")
-    numbered = df.withColumn("_bucket", bucket).withColumn("_order", order).join(F.broadcast(offsets), "_bucket")
-    return numbered.withColumn("row_number", F.col("_start") + F.col("_order") - 1).drop("_bucket", "_start", "_order"), total
+    numbered = df.withColumn("__bucket", bucket).withColumn("__order", order).join(F.broadcast(offsets), "__bucket")
+    return numbered.withColumn(name, F.col("__start") + F.col("__order") - 1).drop("__bucket", "__start", "__order"), total
 
 
 def shuffled_place(number: Column, rows: int, seed: int = 0) -> Column:
@@ -84,12 +84,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int, key: str = "doc_id", seed:
     the same placement on any cluster. NULL keys are numbered like any other key;
     an empty table stays empty.
     """
-    numbered, rows = number_rows(docs, key)
+    numbered, rows = number_rows(docs, key, "__number")
     return (
-        numbered.withColumn("_place", shuffled_place(F.col("row_number"), rows, seed))
-        .withColumn("shard", (F.col("_place") % shards).cast("int"))
-        .withColumn("slot", F.floor(F.col("_place") / shards).cast("bigint"))
-        .drop("_place", "row_number")
+        numbered.withColumn("__place", shuffled_place(F.col("__number"), rows, seed))
+        .withColumn("shard", (F.col("__place") % shards).cast("int"))
+        .withColumn("slot", F.floor(F.col("__place") / shards).cast("bigint"))
+        .drop("__place", "__number")
     )
 
 

@@ -218,8 +218,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     if not groups.groupBy(id_col, "text_hash").count().where("count > 1").isEmpty():
         docs = docs.dropDuplicates([id_col, text_col])
     drop = groups.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")
+        F.col(id_col).alias("__drop_id"), F.col("text_hash").alias("__drop_hash")
     ).distinct()
     text_hash = F.xxhash64(F.col(f"`{text_col}`"))
-    same = (F.col(f"`{id_col}`") == F.col("_id")) & (text_hash == F.col("_hash"))
+    same = (F.col(f"`{id_col}`") == F.col("__drop_id")) & (text_hash == F.col("__drop_hash"))
     return docs.join(drop.hint("shuffle_hash"), same, "left_anti")
