@@ -27,7 +27,6 @@ from lendscope.operators import stats
 from lendscope.operators.schema import split_roles
 
 FEATURES = "features"
-DEFAULT_MAX_LEVELS = 1000
 
 
 def sql_double(v: float) -> str:
@@ -67,11 +66,11 @@ class FeatureStats:
         return cls(**json.loads(text))
 
 
-def fit_stats(df: DataFrame, predictors: Sequence[str], max_levels: int = DEFAULT_MAX_LEVELS) -> FeatureStats:
+def fit_stats(df: DataFrame, predictors: Sequence[str], max_levels: int | None = None) -> FeatureStats:
     """Learn medians, moments, modes and levels from ``df`` (the training rows).
 
-    Columns all null in ``df`` are dropped. A categorical column with more than
-    ``max_levels`` levels is refused: it would give one feature per row.
+    Columns all null in ``df`` are dropped. A caller may set ``max_levels`` to refuse
+    categorical columns with more levels, such as identifiers.
     """
     numeric, categorical = split_roles(df, predictors)
     med = stats.medians(df, numeric)
@@ -81,8 +80,8 @@ def fit_stats(df: DataFrame, predictors: Sequence[str], max_levels: int = DEFAUL
     modes: dict[str, str] = {}
     if categorical:
         counts = stats.level_counts(df, categorical).where(F.col("level").isNotNull())
-        per_col = {r[0]: int(r[1]) for r in counts.groupBy("column_name").count().collect()}
-        wide = {c: n for c, n in per_col.items() if n > max_levels}
+        per_col = counts.groupBy("column_name").count()
+        wide = {r[0]: r[1] for r in per_col.where(F.col("count") > max_levels).collect()} if max_levels else {}
         if wide:
             raise ValueError(f"too many levels to one-hot encode: {wide} (max_levels={max_levels})")
         found: dict[str, list[tuple[int, str]]] = {}
@@ -168,6 +167,6 @@ class Preprocessing:
 
 
 def fit_preprocessing(df: DataFrame, predictors: Sequence[str],
-                      max_levels: int = DEFAULT_MAX_LEVELS) -> Preprocessing:
+                      max_levels: int | None = None) -> Preprocessing:
     st = fit_stats(df, predictors, max_levels)
     return Preprocessing(st, build_stages(st, df.select(*[F.col(quote(c)) for c in predictors])))

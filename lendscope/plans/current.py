@@ -45,33 +45,29 @@ SELECT loan_id, status, reported_at, reports FROM (
 """
 
 
-def merge_into(updates: DataFrame, table_dir: str, batch: str) -> None:
-    """Add a batch of records to a keyed table stored as batch folders.
+def merge_into(updates: DataFrame, table_dir: str) -> None:
+    """Add a delivery of records to a keyed table; readers reduce all deliveries to the current rows.
 
-    Writing the same batch name again replaces that batch, so a retried job
-    never counts records twice; :func:`read_current` merges on read.
+    A delivery that is repeated or older than the stored rows changes nothing in
+    the reduced result.
     """
-    updates.write.mode("overwrite").parquet(f"{table_dir}/batch={batch}")
-
-
-def read_current(spark: SparkSession, table_dir: str, key: list[str], order: list[str],
-                 columns: list[str]) -> DataFrame:
-    """Current rows of a keyed table: per key, the row with the greatest ``order``."""
-    stored = spark.read.parquet(table_dir).select(*columns)
-    return latest_by_key(stored, key, order)
+    updates.write.mode("append").parquet(table_dir)
 
 
 def portfolio_current_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge the reduced loan records into a current table keyed by loan_id and read it."""
     table = out_dir or new_output_dir(spark, "current-portfolio")
-    book = read_table(spark, root, "loan_book")
-    merge_into(current_portfolio(book), table, "loan_book")
-    return read_current(spark, table, [P.LOAN_KEY], [P.LOAN_VERSION], book.columns)
+    merge_into(current_portfolio(read_table(spark, root, "loan_book")), table)
+    return current_portfolio(spark.read.parquet(table))
 
 
 def outcome_status_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the current repayment status of every loan into a status table and read it."""
+    """Merge servicer reports into a status table keyed by loan_id and read the current statuses.
+
+    The table keeps each report once per delivery, without its source, since later
+    deliveries may resend a report or bring an older one.
+    """
     table = out_dir or new_output_dir(spark, "loan-status")
-    status = latest_status(read_table(spark, root, "loan_outcomes"))
-    merge_into(status, table, "loan_outcomes")
-    return spark.read.parquet(table).select(P.LOAN_KEY, "status", "reported_at", "reports")
+    reports = read_table(spark, root, "loan_outcomes").drop("source").distinct()
+    merge_into(reports, table)
+    return latest_status(spark.read.parquet(table))

@@ -340,7 +340,7 @@ class TrainingResult:
 
 def train_and_compare(
     df: DataFrame, out_dir: str, test_size: float = 0.2, seed: int = 42, balanced: bool = False,
-    trees: int = md.FOREST_TREES,
+    trees: int = md.FOREST_TREES, max_depth: int = md.FOREST_MAX_DEPTH,
 ) -> TrainingResult:
     """Validate, split, fit both models on training rows only, evaluate on held-out rows.
 
@@ -351,7 +351,7 @@ def train_and_compare(
     ensure_checkpoint_dir(spark)
     # Reliable checkpoint on shared storage: cuts the lineage and freezes the
     # split, so a lost executor never changes which rows are held out.
-    rows = split_portfolio(df, test_size, seed).checkpoint(eager=True)
+    rows = split_portfolio(df, test_size, seed).select("split", "label", *P.PREDICTORS).checkpoint(eager=True)
     train = rows.where(F.col("split") == TRAIN)
     test = rows.where(F.col("split") == TEST)
     if balanced:
@@ -360,7 +360,7 @@ def train_and_compare(
     prep = fx.fit_preprocessing(train, P.PREDICTORS)
     fitted = {
         md.LOGISTIC: md.fit_logistic(train, prep, weight_col=weight),
-        md.FOREST: md.fit_forest(train, prep, weight_col=weight, trees=trees, seed=seed),
+        md.FOREST: md.fit_forest(train, prep, weight_col=weight, trees=trees, max_depth=max_depth, seed=seed),
     }
     scored = None
     paths = {}

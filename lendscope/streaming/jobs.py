@@ -27,14 +27,15 @@ from lendscope.operators.versions import normalized_status
 from lendscope.plans.decisions import with_month_share
 
 
-def source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving under ``path`` (oldest first), as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(path)
-    )
+def source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``path`` (oldest first), as a stream.
+
+    Each micro-batch takes all waiting files unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _start(stream, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
