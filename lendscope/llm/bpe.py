@@ -12,7 +12,7 @@ tokens of a word are computed once and remembered.
 from __future__ import annotations
 
 import json
-from functools import cache
+from functools import cache, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -96,7 +96,8 @@ class TextEncoder:
         pieces = [text]
         while max(map(len, pieces)) > self.piece_chars:
             pieces = [half for p in pieces for half in (p[:len(p) // 2], p[len(p) // 2:]) if half]
-        parts = [(p.encode(), ids) for p, ids in zip(pieces, self._encode_pieces(pieces))]
+        groups = (pieces[i:i + _SLICE_ROWS] for i in range(0, len(pieces), _SLICE_ROWS))
+        parts = [(p.encode(), ids) for group in groups for p, ids in zip(group, self._encode_pieces(group))]
         while len(parts) > 1:
             pairs = [self._join(*parts[i:i + 2]) for i in range(0, len(parts) - 1, 2)]
             parts = pairs + parts[len(pairs) * 2:]
@@ -160,11 +161,10 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def _encoder(shared, encoders: list) -> TextEncoder:
-    """The worker's encoder, built on first use."""
-    if not encoders:
-        encoders.append(TextEncoder(shared.value))
-    return encoders[0]
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """The encoder of this Python worker, kept from task to task with the words it remembers."""
+    return TextEncoder(definition)
 
 
 def _encoded(encoder: TextEncoder, texts: pa.Array) -> list[np.ndarray]:
@@ -181,11 +181,11 @@ def _id_lists(rows: list[np.ndarray]) -> pa.Array:
 
 def encode(spark: SparkSession, text: Column, definition: str) -> Column:
     """Token ids of a text column as an array; NULL counts as empty."""
-    shared, encoders = spark.sparkContext.broadcast(definition), []
+    shared = spark.sparkContext.broadcast(definition)
 
     @arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        return _id_lists(_encoded(_encoder(shared, encoders), texts))
+        return _id_lists(_encoded(_encoder(shared.value), texts))
 
     bounded_batches()
     return run(text)
@@ -193,11 +193,11 @@ def encode(spark: SparkSession, text: Column, definition: str) -> Column:
 
 def decode(spark: SparkSession, ids: Column, definition: str) -> Column:
     """Text of a column of token ids; NULL stays NULL."""
-    shared, encoders = spark.sparkContext.broadcast(definition), []
+    shared = spark.sparkContext.broadcast(definition)
 
     @arrow_udf("string")
     def run(rows: pa.Array) -> pa.Array:
-        encoder = _encoder(shared, encoders)
+        encoder = _encoder(shared.value)
         texts = (encoder.decode(r.values.to_numpy(zero_copy_only=False)) if r.is_valid else None for r in rows)
         return pa.array(texts, pa.string())
 
@@ -207,11 +207,11 @@ def decode(spark: SparkSession, ids: Column, definition: str) -> Column:
 
 def round_trip(spark: SparkSession, text: Column, definition: str) -> Column:
     """Struct of the token ids of a text column and the text decoded from them; NULL counts as empty."""
-    shared, encoders = spark.sparkContext.broadcast(definition), []
+    shared = spark.sparkContext.broadcast(definition)
 
     @arrow_udf("ids array<int>, decoded string")
     def run(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared, encoders)
+        encoder = _encoder(shared.value)
         rows = _encoded(encoder, texts)
         decoded = pa.array(map(encoder.decode, rows), pa.string())
         return pa.StructArray.from_arrays([_id_lists(rows), decoded], ["ids", "decoded"])
