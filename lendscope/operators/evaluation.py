@@ -41,8 +41,8 @@ def cumulative_counts(
 
     Input: one row per (keys..., score) with ``pos`` and ``neg``. Output adds
     ``tp`` and ``fp`` (pairs scoring at least this score), ``next_pos`` and
-    ``next_neg`` (the counts at the next lower score, NULL for the lowest) and
-    ``is_first`` (the highest score).
+    ``next_neg`` (the counts at the next lower score, NULL for the lowest),
+    ``is_first`` (the highest score) and the keys' ``total_pos`` and ``total_neg``.
     """
     keys = list(keys)
     c = counts.withColumn("__b", _bucket(F.col(score), buckets))
@@ -55,6 +55,7 @@ def cumulative_counts(
     )
     down = Window.partitionBy(*keys).orderBy(F.col("__b").desc())
     before = down.rowsBetween(Window.unboundedPreceding, -1)
+    all_buckets = Window.partitionBy(*keys)
     offsets = per_bucket.select(
         *keys,
         "__b",
@@ -62,6 +63,8 @@ def cumulative_counts(
         F.coalesce(F.sum("__bneg").over(before), F.lit(0)).alias("__neg_before"),
         F.lead("__top").over(down).alias("__next_top"),
         (F.row_number().over(down) == 1).alias("__top_bucket"),
+        F.sum("__bpos").over(all_buckets).alias("total_pos"),
+        F.sum("__bneg").over(all_buckets).alias("total_neg"),
     )
     inside = Window.partitionBy(*keys, "__b").orderBy(F.col(score).desc())
     running = inside.rowsBetween(Window.unboundedPreceding, 0)
@@ -84,6 +87,8 @@ def cumulative_counts(
         F.coalesce(F.col("__np"), F.col("__next_top.p")).alias("next_pos"),
         F.coalesce(F.col("__nn"), F.col("__next_top.n")).alias("next_neg"),
         (F.col("__top_bucket") & F.col("__first_in")).alias("is_first"),
+        "total_pos",
+        "total_neg",
     )
 
 
@@ -142,21 +147,17 @@ def roc_curve(counts: DataFrame, keys: Sequence[str], score: str = "score",
     """
     keys = list(keys)
     cum = cumulative_counts(counts, keys, score, buckets)
-    totals = Window.partitionBy(*keys)
-    cum = cum.withColumn("__P", F.sum("pos").over(totals)).withColumn(
-        "__N", F.sum("neg").over(totals)
-    )
     is_last = F.col("next_pos").isNull()
     same_step = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
     kept = cum.where(F.col("is_first") | is_last | ~same_step)
     points = kept.select(
         *keys,
         F.col(score).cast("double").alias("threshold"),
-        F.when(F.col("__N") > 0, F.col("fp") / F.col("__N")).alias("fpr"),
-        F.when(F.col("__P") > 0, F.col("tp") / F.col("__P")).alias("tpr"),
+        F.when(F.col("total_neg") > 0, F.col("fp") / F.col("total_neg")).alias("fpr"),
+        F.when(F.col("total_pos") > 0, F.col("tp") / F.col("total_pos")).alias("tpr"),
     )
     origin = (
-        cum.groupBy(*keys)
+        counts.groupBy(*keys)
         .agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N"))
         .select(
             *keys,
