@@ -17,10 +17,20 @@ EXPLORER_SELECTION = {
 }
 
 
-def filtered_portfolio(spark: SparkSession, root: str) -> DataFrame:
-    """Portfolio rows matching the explorer selection, unchanged."""
+def _write_row_counts(kept: DataFrame, table: DataFrame, out_dir: str) -> tuple[int, int]:
+    """Write the filter's kept and total rows to ``<out_dir>/row_counts`` and return them."""
+    counts = filter_report(kept, table)
+    report = table.sparkSession.createDataFrame([counts], "kept_rows bigint, total_rows bigint")
+    write_csv(report, f"{out_dir}/row_counts", single_file=True)
+    return counts
+
+
+def filtered_portfolio(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Portfolio rows matching the explorer selection, unchanged; kept and total rows are written alongside."""
     book = read_table(spark, root, "loan_book")
-    return category_filter(book, EXPLORER_SELECTION)
+    kept = category_filter(book, EXPLORER_SELECTION)
+    _write_row_counts(kept, book, out_dir or new_output_dir(spark, "filter"))
+    return kept
 
 
 CATEGORY_FILTER_SQL = """
@@ -75,9 +85,10 @@ def explorer_export(
     """Filter, fill from the kept rows, and export both tables as CSV.
 
     Returns the cleaned rows and a report with kept/total counts and the paths.
+    The counts are also written to ``<out_dir>/row_counts``.
     """
     kept = category_filter(df, selection).persist(StorageLevel.MEMORY_AND_DISK)
-    n_kept, n_total = filter_report(kept, df)
+    n_kept, n_total = _write_row_counts(kept, df, out_dir)
     cleaned = clean_median_mode(kept)
     write_csv(kept, f"{out_dir}/filtered")
     write_csv(cleaned, f"{out_dir}/cleaned")

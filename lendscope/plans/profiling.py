@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope import portfolio as P
 from lendscope.operators import profile, schema
 from lendscope.operators.target import encode_target, labeled_rows, target_value_counts
-from lendscope.sources.tables import read_table
+from lendscope.sources.csv_sink import read_csv, write_csv
+from lendscope.sources.tables import new_output_dir, read_table
 
 
 def loan_book(spark: SparkSession, root: str) -> DataFrame:
@@ -221,9 +222,16 @@ FROM l
 """
 
 
-def input_defaults(spark: SparkSession, root: str) -> DataFrame:
-    """The typical applicant: numeric medians and categorical modes (batch template)."""
-    return profile.input_defaults(loan_book(spark, root), P.PREDICTORS, P.NUMERIC_PREDICTORS)
+def input_defaults(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The typical applicant: numeric medians and categorical modes.
+
+    The row is written to ``<out_dir>/batch_template`` as a CSV file with a header,
+    for users to fill in and upload.
+    """
+    typical = profile.input_defaults(loan_book(spark, root), P.PREDICTORS, P.NUMERIC_PREDICTORS)
+    template = f"{out_dir or new_output_dir(spark, 'input-defaults')}/batch_template"
+    write_csv(typical, template, single_file=True)
+    return read_csv(spark, template, typical.schema)
 
 
 def approx_input_defaults(spark: SparkSession, root: str) -> DataFrame:
