@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from lendscope.llm.storage import bounded_batches
 
 PIECE_CHARS = 8192
-_REMEMBERED_WORDS = 100_000
+_REMEMBERED_WORDS = 400_000
 _SLICE_ROWS = 32
 
 #: Split pattern of the tokenizer's byte-level words.
