@@ -20,6 +20,7 @@ from lendscope.functions.risk import (
     risk_band,
     risk_decision,
     round_half_even,
+    utc_date,
     utc_month,
 )
 
@@ -36,6 +37,7 @@ __all__ = [
     "risk_band",
     "risk_decision",
     "round_half_even",
+    "utc_date",
     "utc_month",
     "value",
 ]

@@ -59,7 +59,11 @@ def epoch_micros(df: DataFrame, name: str) -> Column:
     return F.unix_micros(ts)
 
 
+def utc_date(df: DataFrame, name: str) -> Column:
+    """UTC calendar day of a timestamp column."""
+    return F.date_from_unix_date(F.floor(epoch_micros(df, name) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_month(df: DataFrame, name: str) -> Column:
     """First day of the UTC calendar month of a timestamp column."""
-    day = F.floor(epoch_micros(df, name) / F.lit(86_400_000_000)).cast("int")
-    return F.trunc(F.date_from_unix_date(day), "month")
+    return F.trunc(utc_date(df, name), "month")

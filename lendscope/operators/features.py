@@ -58,6 +58,15 @@ class FeatureStats:
             out += [f"{c}_{lv}" for lv in self.levels[c]]
         return out
 
+    def slots(self) -> dict[str, tuple[int, int]]:
+        """First feature slot and number of slots of each predictor."""
+        out = {c: (i, 1) for i, c in enumerate(self.numeric)}
+        at = len(self.numeric)
+        for c in self.categorical:
+            out[c] = (at, len(self.levels[c]))
+            at += len(self.levels[c])
+        return out
+
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
 

@@ -57,32 +57,19 @@ class FittedModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
         meta = spark.read.json(f"{path}/meta").first()
-        return cls(meta["name"], PipelineModel.load(f"{path}/pipeline"), FeatureStats.from_json(meta["stats"]))
-
-
-# Iterative fits pass over the cached training rows once per iteration; aim for
-# at least this many rows per task so task overhead does not dominate.
-ROWS_PER_PARTITION = 10_000
+        return cls(meta["name"], PipelineModel.read().session(spark).load(f"{path}/pipeline"), FeatureStats.from_json(meta["stats"]))
 
 
 def training_frame(df: DataFrame) -> tuple[DataFrame, int]:
-    """Cache ``df`` for iterative fitting, spread over enough partitions.
+    """Cache ``df`` for iterative fitting, spread evenly over the session's shuffle partitions.
 
-    A small input read from few files can arrive as one or two partitions, which
-    would leave every iteration to a single task; it is repartitioned up to the
-    cluster's parallelism (one partition per ~10k rows). Larger inputs already
-    have many partitions and are cached as they are, with no extra shuffle.
+    An iterative fit passes over its rows hundreds of times, so one shuffle that
+    evens out the partitions pays at any size, and the number of partitions follows
+    from the session's settings alone.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    want = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
-    if cached.rdd.getNumPartitions() >= want:
-        return cached, n
-    spread = cached.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
-    spread.count()
-    cached.unpersist()
-    return spread, n
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    return cached, cached.count()
 
 
 def _weights(df: DataFrame, weight_col: str | None, n: int) -> float:

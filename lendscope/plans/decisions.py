@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from lendscope import portfolio as P
 from lendscope.functions.risk import risk_band, risk_decision, round_half_even, utc_month
 from lendscope.operators import evaluation as ev
+from lendscope.operators.calibration import isotonic
+from lendscope.operators.drift import stability_index
 from lendscope.operators.versions import latest_status
 from lendscope.sources.csv_sink import write_csv
 from lendscope.sources.tables import new_output_dir, read_table
@@ -355,3 +357,76 @@ WITH st AS (
 ), """ + _AUC_SQL.format(keys="model_name, model_version").lstrip() + """
 SELECT model_name, model_version, positives + negatives AS rows, positives, roc_auc FROM auc
 """
+
+
+def score_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly shift of each model version's scores against its first month in production."""
+    scored = read_table(spark, root, "decision_log").where(F.col("score").isNotNull() & ~F.isnan("score"))
+    monthly = scored.select(*VERSION, utc_month(scored, "decided_at").alias("month"), "score")
+    return stability_index(monthly, VERSION, "month")
+
+
+SCORE_DRIFT_BY_MONTH_SQL = """
+WITH d AS (
+  SELECT model_name, model_version, CAST(date_trunc('month', decided_at) AS DATE) AS month, score
+  FROM decision_log WHERE score IS NOT NULL AND NOT isnan(score)
+), base AS (
+  SELECT * FROM d WHERE month = (SELECT min(month) FROM d e
+    WHERE e.model_name = d.model_name AND e.model_version = d.model_version)
+), ranked AS (
+  SELECT model_name, model_version, score,
+         count(*) OVER (PARTITION BY model_name, model_version ORDER BY score) AS up_to,
+         count(*) OVER (PARTITION BY model_name, model_version) AS total
+  FROM base
+), edges AS (
+  SELECT model_name, model_version, k, min(score) AS edge
+  FROM ranked, range(1, 10) r(k) WHERE 10 * up_to >= k * total GROUP BY ALL
+), scores AS (SELECT DISTINCT model_name, model_version, score FROM d),
+bins AS (
+  SELECT s.model_name, s.model_version, s.score, count(*) FILTER (WHERE edge < s.score) AS bin
+  FROM scores s JOIN edges e USING (model_name, model_version) GROUP BY ALL
+), months AS (SELECT model_name, model_version, month, count(*) AS rows FROM d GROUP BY ALL),
+n AS (
+  SELECT model_name, model_version, month, bin, count(*) AS n
+  FROM d JOIN bins USING (model_name, model_version, score) GROUP BY ALL
+), p AS (
+  SELECT m.*, b AS bin, greatest(coalesce(n.n, 0) / m.rows, 0.0001) AS p
+  FROM months m CROSS JOIN range(10) r(b) LEFT JOIN n ON n.model_name = m.model_name
+    AND n.model_version = m.model_version AND n.month = m.month AND n.bin = b
+), pq AS (
+  SELECT *, first_value(p) OVER (PARTITION BY model_name, model_version, bin ORDER BY month) AS q FROM p
+)
+SELECT model_name, model_version, month, rows, sum((p - q) * ln(p / q)) AS psi
+FROM pq GROUP BY model_name, model_version, month, rows
+"""
+
+
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """The default probability that each logged score of a model version stands for."""
+    pairs = decision_pairs(spark, root).where(~F.isnan("score"))
+    return isotonic(ev.score_counts(pairs, VERSION), VERSION).withColumnRenamed("positives", "defaults").select(
+        *VERSION, "score", "rows", "defaults", "calibrated"
+    )
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {_PAIRS_SQL}, sc AS (
+  SELECT model_name, model_version, score, count(*) AS rows, sum(label) AS defaults
+  FROM pairs WHERE NOT isnan(score) GROUP BY ALL
+), total AS (
+  SELECT *, sum(rows) OVER w AS n, sum(defaults) OVER w AS k
+  FROM sc WINDOW w AS (PARTITION BY model_name, model_version ORDER BY score)
+), spans AS (
+  SELECT a.model_name, a.model_version, a.score AS low, b.score AS high,
+         (b.k - a.k + a.defaults) / (b.n - a.n + a.rows) AS rate
+  FROM total a JOIN total b ON a.model_name = b.model_name AND a.model_version = b.model_version AND a.score <= b.score
+), least_rates AS (
+  SELECT model_name, model_version, low, high, min(rate) OVER (
+    PARTITION BY model_name, model_version, low ORDER BY high ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS rate
+  FROM spans
+), fitted AS (
+  SELECT model_name, model_version, high AS score, max(rate) AS calibrated FROM least_rates GROUP BY ALL
+)
+SELECT model_name, model_version, score, rows, CAST(defaults AS BIGINT) AS defaults, calibrated
+FROM sc JOIN fitted USING (model_name, model_version, score)
+"""

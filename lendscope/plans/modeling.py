@@ -8,6 +8,7 @@ derive every metric from the per-score count table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,6 +24,7 @@ from lendscope.operators import models as md
 from lendscope.operators import stats
 from lendscope.operators.split import TEST, TRAIN, split_counts, stratified_split
 from lendscope.operators.target import encode_target, labeled_rows, validate_binary_target
+from lendscope.operators.versions import latest_by_key, latest_status
 from lendscope.sources.csv_sink import write_csv
 from lendscope.sources.tables import ensure_checkpoint_dir, new_output_dir, read_table
 
@@ -35,15 +37,27 @@ def book(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "loan_book")
 
 
-def training_rows(df: DataFrame) -> DataFrame:
-    """Labeled rows with a 0/1 ``label`` (fails on an unusable target)."""
-    validate_binary_target(df, P.TARGET, P.ID_COLUMNS)
-    encoded, _ = encode_target(labeled_rows(df, P.TARGET), P.TARGET)
-    return encoded
+def training_rows(
+    df: DataFrame, target: str = P.TARGET, predictors: Sequence[str] = P.PREDICTORS, keep: Sequence[str] = (),
+) -> DataFrame:
+    """Predictors, ``keep`` and a 0/1 ``label`` of the rows whose target is known.
+
+    Fails with a ``TargetError`` that names the reason if the target is unusable.
+    """
+    reserved = {"label", "split", "weight"} & {*predictors, *keep}
+    if reserved:
+        raise ValueError(f"rename these columns before training: {sorted(reserved)}")
+    validate_binary_target(df, target, [c for c in df.columns if c not in predictors])
+    encoded, _ = encode_target(labeled_rows(df, target), target)
+    return encoded.select(*(col(c) for c in dict.fromkeys([*keep, *predictors])), "label")
 
 
-def split_portfolio(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    return stratified_split(training_rows(df), "label", SPLIT_KEY, test_size, seed)
+def split_portfolio(
+    df: DataFrame, test_size: float = 0.2, seed: int = 42, target: str = P.TARGET,
+    predictors: Sequence[str] = P.PREDICTORS, key: Sequence[str] = SPLIT_KEY,
+) -> DataFrame:
+    """Training columns of the labeled rows with their seeded ``split``; ``key`` identifies a row."""
+    return stratified_split(training_rows(df, target, predictors, key), "label", key, test_size, seed)
 
 
 def stratified_split_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -322,12 +336,26 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class TrainingResult:
-    """Fitted models, their held-out metrics and where everything was written."""
+    """Fitted models, their held-out metrics and where everything was written.
+
+    ``held_out`` keeps the score and label of every held-out row per model.
+    """
 
     models: dict[str, md.FittedModel]
     metrics: DataFrame
     model_paths: dict[str, str]
     out_dir: str
+    held_out: DataFrame
+
+    def metrics_at(self, thresholds: Sequence[float]) -> DataFrame:
+        """Held-out metrics per model at other decision thresholds, without scoring again."""
+        counts = ev.score_counts(self.held_out, ["model"])
+        auc = ev.roc_auc(counts, ["model"])
+        return ev.threshold_sweep(counts, ["model"], thresholds).join(auc, "model").select(
+            "model", "threshold", (F.col("positives") + F.col("negatives")).alias("test_rows"),
+            F.col("positives").alias("test_positives"), "tp", "fp", "tn", "fn",
+            "accuracy", "precision", "recall", "f1", "roc_auc",
+        )
 
     def best_model(self) -> tuple[str, float]:
         """Highest held-out AUC; ties go to the logistic model."""
@@ -340,24 +368,27 @@ class TrainingResult:
 
 def train_and_compare(
     df: DataFrame, out_dir: str, test_size: float = 0.2, seed: int = 42, balanced: bool = False,
-    trees: int = md.FOREST_TREES, max_depth: int = md.FOREST_MAX_DEPTH,
+    trees: int = md.FOREST_TREES, max_depth: int = md.FOREST_MAX_DEPTH, target: str = P.TARGET,
+    predictors: Sequence[str] = P.PREDICTORS, key: Sequence[str] = SPLIT_KEY,
 ) -> TrainingResult:
     """Validate, split, fit both models on training rows only, evaluate on held-out rows.
 
-    Writes each fitted model, the ROC curve and confusion matrix per model, and
-    the leaderboard (best AUC first) under ``out_dir``.
+    Works on any table with a two-class ``target``; the defaults describe the loan
+    portfolio. Writes each fitted model, the scored held-out rows, the ROC curve and
+    confusion matrix per model, and the leaderboard (best AUC first) under ``out_dir``.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     # Reliable checkpoint on shared storage: cuts the lineage and freezes the
     # split, so a lost executor never changes which rows are held out.
-    rows = split_portfolio(df, test_size, seed).select("split", "label", *P.PREDICTORS).checkpoint(eager=True)
+    split = split_portfolio(df, test_size, seed, target, predictors, key)
+    rows = split.select("split", "label", *(col(c) for c in predictors)).checkpoint(eager=True)
     train = rows.where(F.col("split") == TRAIN)
     test = rows.where(F.col("split") == TEST)
     if balanced:
         train = with_class_weights(train)
     weight = "weight" if balanced else None
-    prep = fx.fit_preprocessing(train, P.PREDICTORS)
+    prep = fx.fit_preprocessing(train, predictors)
     fitted = {
         md.LOGISTIC: md.fit_logistic(train, prep, weight_col=weight),
         md.FOREST: md.fit_forest(train, prep, weight_col=weight, trees=trees, max_depth=max_depth, seed=seed),
@@ -366,11 +397,13 @@ def train_and_compare(
     paths = {}
     for name, model in fitted.items():
         paths[name] = model.save(f"{out_dir}/models/{name.lower().replace(' ', '_')}")
-        s = md.default_probability(model, test.select(*P.PREDICTORS, "label")).select(
+        s = md.default_probability(model, test.drop("split")).select(
             F.lit(name).alias("model"), "label", F.col("default_probability").alias("score")
         )
         scored = s if scored is None else scored.unionByName(s)
-    counts = ev.score_counts(scored, ["model"]).persist(StorageLevel.MEMORY_AND_DISK)
+    scored.write.parquet(f"{out_dir}/held_out")
+    held_out = spark.read.parquet(f"{out_dir}/held_out")
+    counts = ev.score_counts(held_out, ["model"]).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = rows.agg(
         F.count_if(F.col("split") == TRAIN).alias("train_rows"),
         F.count_if(F.col("split") == TEST).alias("test_rows"),
@@ -389,7 +422,7 @@ def train_and_compare(
     write_csv(metrics.orderBy(F.col("roc_auc").desc_nulls_last(), "model"), f"{out_dir}/leaderboard",
               single_file=True)
     counts.unpersist()
-    return TrainingResult(fitted, metrics, paths, out_dir)
+    return TrainingResult(fitted, metrics, paths, out_dir, held_out)
 
 
 def train_models(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -404,6 +437,24 @@ def class_weighted_training(spark: SparkSession, root: str, out_dir: str | None
     return train_and_compare(book(spark, root), out, balanced=True).metrics
 
 
+def outcome_model_training(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Train on what servicers report: which loans ended in default and which were repaid.
+
+    One row per model and decision threshold from 0.10 to 0.90, all read from the
+    held-out scores of one training run.
+    """
+    predictors = [*P.PREDICTORS, "branch_code"]
+    loans = latest_by_key(
+        book(spark, root).select(P.LOAN_KEY, P.LOAN_VERSION, *predictors), [P.LOAN_KEY], [P.LOAN_VERSION]
+    )
+    final = latest_status(read_table(spark, root, "loan_outcomes")).where(F.col("status").isin("default", "repaid"))
+    result = train_and_compare(
+        loans.join(final.select(P.LOAN_KEY, "status"), P.LOAN_KEY), out_dir or new_output_dir(spark, "outcome-training"),
+        target="status", predictors=predictors, key=[P.LOAN_KEY],
+    )
+    return result.metrics_at(ev.threshold_grid(0.10, 0.90, 0.01))
+
+
 def model_save_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Save both models, load them in a fresh session, score applicants with each copy."""
     out = out_dir or new_output_dir(spark, "save-load")

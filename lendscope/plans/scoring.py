@@ -8,6 +8,8 @@ the job scores with a saved model).
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from lendscope import portfolio as P
 from lendscope.operators import models as md
 from lendscope.operators import profile
 from lendscope.operators.cleaning import fill_with
+from lendscope.operators.features import FEATURES
 from lendscope.operators.schema import split_roles
+from lendscope.operators.target import labeled_rows
 from lendscope.plans import modeling
 from lendscope.plans.current import current_portfolio
 from lendscope.sources.csv_sink import write_csv
@@ -47,6 +51,33 @@ def score_applicants(spark: SparkSession, root: str) -> DataFrame:
     return md.score(model, batch).select("applicant_row_id", *SCORE_COLUMNS)
 
 
+def applicant_score_explanation(spark: SparkSession, root: str) -> DataFrame:
+    """How far each predictor raises or lowers an applicant's odds of default against the average loan.
+
+    Above 1 the predictor raises the odds. The factors of an applicant multiply to their
+    odds of default, up to one constant that is the same for all.
+    """
+    book = read_table(spark, root, "loan_book")
+    model = modeling.fit_portfolio_logistic(book)
+    known = model.pipeline.transform(labeled_rows(book, P.TARGET).select(*P.PREDICTORS))
+    means = known.select(Summarizer.mean(F.col(FEATURES))).first()[0].toArray()
+    weights = model.classifier.coefficients.toArray()
+    slots = model.stats.slots()
+    factors = []
+    for name in P.PREDICTORS:
+        start, count = slots.get(name, (0, 0))
+        own = slice(start, start + count)
+        terms = F.zip_with(
+            F.slice("slots", start + 1, count), F.lit(weights[own].tolist()).cast("array<double>"), lambda x, w: x * w
+        )
+        term = F.aggregate(terms, F.lit(-float(weights[own] @ means[own])), lambda total, x: total + x)
+        factors.append(F.struct(F.lit(name).alias("predictor"), F.exp(term).alias("odds_factor")))
+    applicants = model.pipeline.transform(
+        conform(read_table(spark, root, "applicant_batches"), list(P.PREDICTORS), ["applicant_row_id"])
+    ).select("applicant_row_id", vector_to_array(F.col(FEATURES)).alias("slots"))
+    return applicants.select("applicant_row_id", F.explode(F.array(*factors)).alias("f")).select("applicant_row_id", "f.*")
+
+
 def score_with_defaults(spark: SparkSession, root: str) -> DataFrame:
     """Fill unspecified applicant fields with the portfolio's typical values, then score."""
     book = read_table(spark, root, "loan_book")

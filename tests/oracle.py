@@ -24,9 +24,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) + 0.0
+        return None if math.isnan(v) else v + 0.0
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -37,11 +35,25 @@ def _norm(v):
     return v
 
 
+def _place(v):
+    if isinstance(v, float):
+        v = round(v, 6)
+    return v is None, str(type(v)), 0 if v is None else v
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).where(pd.notna(pdf), None).itertuples(index=False):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple(_place(x) for x in r))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) < 1e-6
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
 
 
 def assert_matches(spark_df, root: str, sql: str) -> None:
@@ -52,4 +64,4 @@ def assert_matches(spark_df, root: str, sql: str) -> None:
     g, w = rows_of(got), rows_of(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
