@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import models as md
 from lendscope.operators.target import TargetError
-from lendscope.plans import modeling, scoring
+from lendscope.plans import modeling, scoring, validation
+from tests.oracle import assert_matches
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +99,11 @@ def test_explained_factors_multiply_to_the_odds(spark, sf0001):
     assert {r["n"] for r in rows} == {11}
     gaps = [r["x"] - math.log(r["default_probability"] / (1 - r["default_probability"])) for r in rows]
     assert max(gaps) - min(gaps) < 1e-6
+
+
+def test_each_quarter_sees_earlier_records_only(spark, sf0001):
+    result = validation.walk_forward_validation(spark, sf0001).cache()
+    assert_matches(
+        result.select("quarter", "train_rows", "test_rows", "test_positives"), sf0001, validation.WALK_FORWARD_ROWS_SQL
+    )
+    assert all(0 < r["mean_probability"] < 1 for r in result.collect())
