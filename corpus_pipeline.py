@@ -17,9 +17,12 @@ from lendscope.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the trained chain does not judge toxic."""
+    """Keep the documents that the trained chain does not judge toxic.
+
+    Exactly 0.5 means that nothing was learned about toxicity, so such documents stay.
+    """
     chain = toxicity.train(docs, read_table(spark, sf_dir, "labels"), ["quality", "toxic"])
-    return docs.where(toxicity.probabilities(docs, F.col("text"), chain)["toxic"] < 0.5)
+    return docs.where(toxicity.probabilities(docs, F.col("text"), chain)["toxic"] <= 0.5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

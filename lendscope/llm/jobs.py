@@ -43,13 +43,16 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of good quality and of toxicity for every document, and the verdict on toxicity."""
+    """Probability of good quality and of toxicity for every document, and the verdict on toxicity.
+
+    Exactly 0.5 means that nothing was learned about toxicity, so it is no verdict against a document.
+    """
     docs = read_table(spark, root, "documents")
     chain = toxicity.train(docs, read_table(spark, root, "labels"), ["quality", "toxic"])
     scored = docs.select("doc_id", toxicity.probabilities(docs, F.col("text"), chain).alias("p"))
     return scored.select(
         "doc_id", F.col("p.quality").alias("p_quality"), F.col("p.toxic").alias("p_toxic"),
-        (F.col("p.toxic") >= 0.5).alias("toxic"),
+        (F.col("p.toxic") > 0.5).alias("toxic"),
     )
 
 

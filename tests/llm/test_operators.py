@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lendscope.llm import (
     bpe, decontamination, jobs, language_id, license_scan, line_dedup, pii, sharding, simhash, toxicity, vector_search,
 )
@@ -89,6 +90,15 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.train(docs, labels.limit(0), ["toxic"]).probabilities("any") == [0.5]
 
 
+@pytest.mark.parametrize("labelled", [[], [(99, 1, 1)], [(0, None, None), (1, 1, None)]])
+def test_without_toxicity_labels_all_documents_stay(spark, tmp_path, labelled):
+    docs = table(spark, ["a clean text", "another one", None, ""])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labelled, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 4
+    assert jobs.toxic_documents(spark, str(tmp_path)).where("toxic").isEmpty()
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 3, 7, 100, 1000])
 def test_shuffle_is_a_permutation(spark, rows):
     places = spark.range(rows).select(sharding.shuffled_place(F.col("id"), rows, seed=5).alias("p")).collect()
