@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from importlib import resources
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,7 +23,29 @@ from pyspark.sql.functions import pandas_udf
 from lendscope.llm.storage import bounded_batches
 from lendscope.llm.words import plain_words
 
-#: Wording of common license notices.
+_GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+    "License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+    "option) any later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
+    "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+    "{kind} Public License for more details. You should have received a copy of the GNU {kind} Public License along "
+    "with this {work}. If not, see <https://www.gnu.org/licenses/>."
+)
+_GNU = {
+    "gpl-2.0": ("program", "General", "2"), "gpl-3.0": ("program", "General", "3"),
+    "lgpl-2.1": ("library", "Lesser General", "2.1"), "lgpl-3.0": ("library", "Lesser General", "3"),
+    "agpl-3.0": ("program", "Affero General", "3"),
+}
+_CREATIVE_COMMONS = ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+
+
+def _license_texts() -> dict[str, str]:
+    """Whole license texts, from the files beside this module."""
+    files = resources.files("lendscope.llm").joinpath("licenses").iterdir()
+    return {f"{f.name.removesuffix('.txt')}-text": f.read_text(encoding="utf-8") for f in files if f.name.endswith(".txt")}
+
+
+#: Wording of common license notices: short ones, the standard headers of source files, and whole texts.
 NOTICES = {
     "all-rights-reserved": "All rights reserved.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -31,15 +54,46 @@ NOTICES = {
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0"
     ),
-    "cc-by-4.0": "Licensed under CC BY 4.0.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
+    "bsd": "Released under the BSD License.",
+    "bsd-2-clause": "Released under the BSD 2-Clause License.",
+    "bsd-3-clause": "Released under the BSD 3-Clause License.",
+    "cc0-1.0": "Released under CC0 1.0.",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "isc": "Released under the ISC License.",
     "mit": "Released under the MIT License.",
     "mit-permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction"
     ),
+    "mpl-2.0": "Licensed under the Mozilla Public License, version 2.0.",
+    "mpl-2.0-header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "unlicense": "Released under the Unlicense.",
+    **{f"cc-{kind.lower()}-4.0": f"Licensed under CC {kind} 4.0." for kind in _CREATIVE_COMMONS},
+    **{f"{name}-short": f"Licensed under the GNU {kind} Public License, version {v}." for name, (_, kind, v) in _GNU.items()},
+    **{f"{name}-header": _GNU_HEADER.format(work=work, kind=kind, version=v) for name, (work, kind, v) in _GNU.items()},
+    **_license_texts(),
+}
+
+#: What tells a notice from similar ones of other licenses: phrases that must be present word by word.
+NAMES = {
+    "apache-2.0": ["Apache License Version 2.0"],
+    "apache-2.0-header": ["Apache License Version 2.0"],
+    "bsd": ["BSD License"],
+    "bsd-2-clause": ["BSD 2-Clause"],
+    "bsd-3-clause": ["BSD 3-Clause"],
+    "cc0-1.0": ["CC0 1.0"],
+    "gpl-3.0": ["GNU General Public License version 3"],
+    "isc": ["ISC"],
+    "mit": ["MIT"],
+    "mpl-2.0": ["Mozilla Public License version 2.0"],
+    "mpl-2.0-header": ["Mozilla Public License v. 2.0"],
+    "unlicense": ["Unlicense"],
+    **{f"cc-{kind.lower()}-4.0": [f"CC {kind} 4.0"] for kind in _CREATIVE_COMMONS},
+    **{f"{name}-short": [f"GNU {kind} Public License version {v}"] for name, (_, kind, v) in _GNU.items()},
+    **{f"{name}-header": [f"GNU {kind} Public License", f"version {v}"] for name, (_, kind, v) in _GNU.items()},
 }
 
 _WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010ffff]+")
@@ -91,20 +145,42 @@ def align(template: list[bytes], text: list[bytes]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def _place_of(phrase: list[bytes], words: list[bytes]) -> range:
+    """Positions of the first occurrence of ``phrase`` in ``words``."""
+    start = next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
+    return range(start, start + len(phrase))
+
+
 class NoticeFinder:
-    """Finds notices of which at least ``coverage`` of the words are present."""
+    """Finds notices of which at least ``coverage`` of the words are present, and all of their ``names``."""
 
-    def __init__(self, notices: dict[str, str], coverage: float = 0.8) -> None:
+    def __init__(self, notices: dict[str, str], coverage: float = 0.8, names: dict[str, list[str]] | None = None) -> None:
         self.coverage = coverage
         self.templates = {name: words for name, text in notices.items() if (words := plain_words(text))}
+        self.counts = {name: Counter(words) for name, words in self.templates.items()}
+        self.names = {
+            name: [_place_of(plain_words(p), self.templates[name]) for p in phrases] for name, phrases in (names or {}).items()
+        }
         self.vocabulary = frozenset(w for words in self.templates.values() for w in words)
 
-    def _places(self, template: list[bytes], positions: dict[bytes, list[int]]) -> list[tuple[int, int]]:
+    def _named(self, name: str, matches: list[tuple[int, int]]) -> bool:
+        """Whether the phrases that name the license are matched without a gap."""
+        found = dict(matches)
+        return all(
+            place[0] in found and all(found.get(i) == found[place[0]] + i - place[0] for i in place)
+            for place in self.names.get(name, ())
+        )
+
+    def _places(self, name: str, positions: dict[bytes, list[int]]) -> list[tuple[int, int]]:
         """Merged stretches of the text that can hold the template."""
+        template = self.templates[name]
         size = len(template)
         missing = int(size * (1 - self.coverage) + 1e-9)
-        if sum(w not in positions for w in template) > missing:
-            return []
+        lacking = 0
+        for w, n in self.counts[name].items():
+            lacking += max(0, n - len(positions.get(w, ())))
+            if lacking > missing:
+                return []
         rarest = sorted(range(size), key=lambda i: len(positions.get(template[i], ())))[:missing + 1]
         starts = sorted({(max(0, p - i - size // 4 - 1), p - i + size + size // 4 + 1)
                          for i in rarest for p in positions.get(template[i], ())})
@@ -126,10 +202,10 @@ class NoticeFinder:
                 positions[w].append(i)
         found = []
         for name, template in self.templates.items():
-            for start, end in self._places(template, positions):
+            for start, end in self._places(name, positions):
                 matches = align(template, words[start:end])
                 share = len(matches) / len(template)
-                if share >= self.coverage:
+                if share >= self.coverage and self._named(name, matches):
                     found.append((len(matches), share, name, start + matches[0][1], start + matches[-1][1] + 1))
         best: list[tuple[str, int, int, float]] = []
         for _, share, name, start, end in sorted(found, key=lambda f: (-f[0] * f[1], f[2], f[3])):
@@ -144,7 +220,7 @@ def license_notices(text: Column, notices: dict[str, str] | None = None, coverag
     NULL and empty texts have none. A notice that occurs several times is listed
     each time.
     """
-    finder = NoticeFinder(NOTICES if notices is None else notices, coverage)
+    finder = NoticeFinder(NOTICES, coverage, NAMES) if notices is None else NoticeFinder(notices, coverage)
 
     @pandas_udf("array<struct<license:string,start:int,end:int,coverage:double>>")
     def run(texts: pd.Series) -> pd.Series:

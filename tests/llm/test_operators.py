@@ -78,6 +78,24 @@ def test_notices_are_found_each_time(spark):
     assert [len(r["n"]) for r in found[1:]] == [0, 0, 0]
 
 
+@pytest.mark.parametrize("notice, text", [
+    ("gpl-2.0-short", "This work is licensed under the GNU General Public License, version 2"),
+    (None, "This work is licensed under the GNU General Public License, version 1"),
+    ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0."),
+    (None, "Licensed under CC BY-ND 3.0."),
+    (None, "Released under the Example License."),
+    *((name, license_scan.NOTICES[name]) for name in (
+        "gpl-2.0-header", "lgpl-2.1-header", "agpl-3.0-header", "mpl-2.0-header", "mit-text", "isc-text", "unlicense-text",
+        "bsd-2-clause-text", "bsd-3-clause-text", "apache-2.0-text", "cc0-1.0-text", "gpl-2.0-text", "gpl-3.0-text",
+        "agpl-3.0-text", "lgpl-2.1-text", "lgpl-3.0-text", "mpl-2.0-text",
+    )),
+])
+def test_licenses_are_told_apart(notice, text):
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, names=license_scan.NAMES)
+    found = finder.find(f"Some words before. Copyright 2020 Ann Example. {text} And some words after it.")
+    assert [name for name, *_ in found] == ([notice] if notice else [])
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(3)
     texts = [sentence(rng, 40) + (" nastyword" if i % 4 == 0 else "") for i in range(400)] + [None, ""]
