@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lendscope.sources.tables import new_output_dir
 
-_SAMPLE_STEPS = 1_000_000
 _BATCH_BYTES = 8 << 20
 
 
@@ -32,5 +31,6 @@ def in_sample(key: Column, rows: int, wanted: int) -> Column:
 
     The choice depends on the key alone, so it is the same under any partitioning.
     """
-    share = 1.0 if rows <= wanted else wanted / rows
-    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_SAMPLE_STEPS)) < int(share * _SAMPLE_STEPS)
+    if rows <= wanted:
+        return F.lit(True)
+    return F.xxhash64(F.lit("sample"), key) < F.lit(wanted * 2**64 // rows - 2**63)

@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lendscope.llm import (
-    bpe, decontamination, jobs, language_id, license_scan, line_dedup, pii, sharding, simhash, toxicity, vector_search,
+    bpe, decontamination, jobs, language_id, license_scan, line_dedup, pii, sharding, simhash, storage, toxicity,
+    vector_search,
 )
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, _id string, row_number int"
@@ -117,6 +118,12 @@ def test_without_toxicity_labels_all_documents_stay(spark, tmp_path, labelled):
     assert jobs.toxic_documents(spark, str(tmp_path)).where("toxic").isEmpty()
 
 
+def test_small_shares_are_sampled(spark):
+    rows = 20_000_000
+    drawn = spark.range(rows).where(storage.in_sample(F.col("id"), 100 * rows, 2000)).count()
+    assert 2 <= drawn <= 60
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 3, 7, 100, 1000])
 def test_shuffle_is_a_permutation(spark, rows):
     places = spark.range(rows).select(sharding.shuffled_place(F.col("id"), rows, seed=5).alias("p")).collect()
@@ -167,6 +174,22 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert language_id.LanguageModel({"the": {"en": 2}}).predict("12 !", {}) == ("und", 0.0)
 
 
+def test_languages_with_few_words_stay(spark):
+    rng = random.Random(9)
+    rare = "klop mnor pqul rostu vukon wolmy"
+    rows = [(i, sentence(rng, 50), "aa") for i in range(50)] + [(50, rare, "zz")]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert model.languages == ["aa", "zz"]
+    assert [model.predict(t, {})[0] for t in (sentence(rng, 20), "klop vukon", "mnorpqul wolm")] == ["aa", "zz", "zz"]
+    counts = {}
+    for _, text, lang in rows:
+        for word in text.split():
+            by_lang = counts.setdefault(word, {})
+            by_lang[lang] = by_lang.get(lang, 0) + 1
+    local = language_id.LanguageModel(counts)
+    assert [local.predict(t, {}) for t in (rare, "abcd klopx é")] == [model.predict(t, {}) for t in (rare, "abcd klopx é")]
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [v.tolist() for v in rng.normal(0, 0.2, (300, 10))] + [[0.1] * 10] * 40 + [None, [None] * 10, [float("nan")] * 10]
