@@ -1,12 +1,11 @@
 """Removal of passages that repeat earlier text, line by line.
 
-Each document is a sequence of line hashes. A window is the fewest lines in a row
-that hold at least ``min_words`` words, and the smallest line hash of each window
-is its fingerprint: two documents that share a passage of that length are certain
-to share a fingerprint. Positions with a shared fingerprint are extended to both
-sides into the shortest runs of ``min_words`` words, and runs are compared whole.
-A run that occurred earlier (in a document with a smaller id, or higher up in the
-same document) is deleted; overlapping runs add up to the full repeated passage.
+Each document is a sequence of line hashes. From every line, the fewest lines down
+and up that hold at least ``min_words`` words form a run, and every run is hashed
+whole. The smallest line hash of a run is its fingerprint; runs whose fingerprint
+occurs once are set aside, and the others are compared by their whole hash. A run
+that occurred earlier (in a document with a smaller id, or higher up in the same
+document) is deleted; overlapping runs add up to the full repeated passage.
 
 Everything is counted per fingerprint or run and looked up again, so common lines
 never form pairs.
