@@ -7,6 +7,9 @@ occurs once are set aside, and the others are compared by their whole hash. A ru
 that occurred earlier (in a document with a smaller id, or higher up in the same
 document) is deleted; overlapping runs add up to the full repeated passage.
 
+Only whole lines count: a passage whose whole lines hold fewer than ``min_words``
+words stays, even if words of a partly equal first or last line would complete it.
+
 Everything is counted per fingerprint or run and looked up again, so common lines
 never form pairs.
 """
