@@ -5,9 +5,9 @@ bidirectional LSTM with CRF transitions learns from labelled spans how such data
 looks in its surroundings and adds spans that no pattern matches.
 
 The tagger reads overlapping windows. Each character takes its tag from the window
-in which it lies deepest, and spans are read from the tags of the whole text. All
-four kinds hold a digit or an @, so windows with neither are outside by definition
-and are not decoded.
+in which it lies deepest, and spans are read from the tags of the whole text. If
+every labelled span holds a digit or an @, windows with neither are not decoded. One
+labelled span without them ("ann at example dot com") has all windows decoded.
 """
 
 from __future__ import annotations
@@ -39,6 +39,14 @@ _TELLING = re.compile(r"[0-9@]")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+class DataTagger(CharTagger):
+    """Tagger of all kinds; with ``everywhere`` it also reads text without a digit or an @."""
+
+    def __init__(self, everywhere: bool) -> None:
+        super().__init__(1 + 2 * len(KINDS))
+        self.everywhere = everywhere
+
+
 def _emails(text: str):
     free = 0
     at = text.find("@")
@@ -79,8 +87,10 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
-def windows(text: str) -> list[int]:
-    """Starts of the windows over ``text`` that hold a digit or an @."""
+def windows(text: str, everywhere: bool) -> list[int]:
+    """Starts of the windows over ``text``: all with ``everywhere``, else those that hold a digit or an @."""
+    if everywhere and len(text) > WINDOW:
+        return list(range(0, len(text), _STEP))
     starts = {0} if len(text) <= WINDOW else set()
     for m in _TELLING.finditer(text) if len(text) > WINDOW else ():
         last = m.start() // _STEP * _STEP
@@ -97,23 +107,26 @@ def _tags(spans: list[tuple[str, int, int]], start: int) -> list[int]:
     return tags
 
 
-def train(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans", most_windows: int = 4000, steps: int = 300) -> CharTagger:
+def train(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans", most_windows: int = 4000, steps: int = 300) -> DataTagger:
     """Train the tagger on labelled spans (``kind, start, end``).
 
     At most ``most_windows`` windows are used, chosen by a hash of their text. With
     none, the tagger finds nothing.
     """
+    text, spans = F.col(f"`{text_col}`"), F.col(f"`{spans_col}`")
+    written_out = F.exists(spans, lambda s: ~text.substr(s["start"] + 1, s["end"] - s["start"]).rlike(_TELLING.pattern))
+    everywhere = not labelled.where(written_out).isEmpty()
 
     @pandas_udf("array<struct<text:string,tags:array<int>>>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([
-            [{"text": t[w:w + WINDOW], "tags": _tags([(x["kind"], x["start"], x["end"]) for x in s], w)} for w in windows(t)]
+            [{"text": t[w:w + WINDOW], "tags": _tags([(x["kind"], x["start"], x["end"]) for x in s], w)} for w in windows(t, everywhere)]
             if t else [] for t, s in zip(texts, spans)
         ], dtype=object)
 
-    cuts = labelled.select(F.explode(cut(F.col(f"`{text_col}`"), F.col(f"`{spans_col}`"))).alias("w")).select("w.*")
+    cuts = labelled.select(F.explode(cut(text, spans)).alias("w")).select("w.*")
     rows = cuts.orderBy(F.xxhash64("text"), "text").limit(most_windows).collect()
-    tagger = CharTagger(1 + 2 * len(KINDS))
+    tagger = DataTagger(everywhere)
     if any(any(r["tags"]) for r in rows):
         tagger.fit(np.stack([codes(r["text"], WINDOW) for r in rows]), np.array([r["tags"] for r in rows]), steps)
     else:
@@ -121,7 +134,7 @@ def train(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans",
     return tagger
 
 
-def learn_from_patterns(docs: DataFrame, text_col: str = "text", key_col: str = "doc_id", rows: int = 4000) -> CharTagger:
+def learn_from_patterns(docs: DataFrame, text_col: str = "text", key_col: str = "doc_id", rows: int = 4000) -> DataTagger:
     """A tagger taught by the pattern matches in about ``rows`` documents, drawn by a hash of their key."""
     sample = docs.where(in_sample(F.col(f"`{key_col}`"), docs.count(), rows)).select(F.col(f"`{text_col}`").alias("text"))
     return train(sample.withColumn("spans", pattern_matches(F.col("text"))))
@@ -153,9 +166,12 @@ def _read_tags(tags: np.ndarray) -> list[tuple[str, int, int]]:
     return spans
 
 
-def tagged_spans(texts: list[str], tagger: CharTagger, batch: int = 1024) -> list[list[tuple[str, int, int]]]:
+def tagged_spans(texts: list[str], tagger: DataTagger, batch: int = 1024) -> list[list[tuple[str, int, int]]]:
     """Spans the tagger reads in each text, after its windows are reconciled."""
-    places = [(i, start) for i, t in enumerate(texts) for start in (windows(t) if _TELLING.search(t) else ())]
+    places = [
+        (i, start) for i, t in enumerate(texts) if t and (tagger.everywhere or _TELLING.search(t))
+        for start in windows(t, tagger.everywhere)
+    ]
     depth = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))
     spans: list[list] = [[] for _ in texts]
     tags = deep = None
@@ -182,21 +198,21 @@ def tagged_spans(texts: list[str], tagger: CharTagger, batch: int = 1024) -> lis
     return spans
 
 
-def find_all(texts: list[str], tagger: CharTagger) -> tuple[list, list]:
+def find_all(texts: list[str], tagger: DataTagger) -> tuple[list, list]:
     """Per text: the pattern spans, and those with the tagger's further spans added."""
     base = [pattern_spans(t) for t in texts]
     both = []
     for text, known, more in zip(texts, base, tagged_spans(texts, tagger)):
         new = [
             s for s in more
-            if s[2] - s[1] >= _SHORTEST and _TELLING.search(text, s[1], s[2])
+            if s[2] - s[1] >= _SHORTEST and (tagger.everywhere or _TELLING.search(text, s[1], s[2]))
             and all(s[2] <= k[1] or s[1] >= k[2] for k in known)
         ]
         both.append(sorted(known + new, key=lambda f: (f[1], KINDS.index(f[0]))))
     return base, both
 
 
-def personal_data(docs: DataFrame, text: Column, tagger: CharTagger) -> Column:
+def personal_data(docs: DataFrame, text: Column, tagger: DataTagger) -> Column:
     """Struct of ``base`` (pattern spans) and ``spans`` (all), each an array of kind, start and end.
 
     Offsets count characters; the end is exclusive. NULL counts as an empty text.

@@ -166,6 +166,17 @@ def test_patterns_and_tagger(spark):
     assert hits >= 80
 
 
+def test_written_out_addresses_are_learned(spark):
+    rng = random.Random(10)
+    rows = []
+    for _ in range(300):
+        before, address = sentence(rng, rng.randrange(8, 30)), f"{sentence(rng, 1)} at {sentence(rng, 1)} dot com"
+        rows.append((f"{before} {address} {sentence(rng, 8)}", [("email", len(before) + 1, len(before) + 1 + len(address))]))
+    tagger = pii.train(spark.createDataFrame(rows[:200], f"text string, spans {pii.SPANS}"))
+    _, found = pii.find_all([text for text, _ in rows[200:]] + [""], tagger)
+    assert sum(spans == f for (_, spans), f in zip(rows[200:], found)) >= 80 and found[-1] == []
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     rows = jobs.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = rows.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0]
