@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import (
-    bpe, decontamination, language_id, license_scan, line_dedup, pii, sharding, simhash, toxicity, vector_search,
+    bpe, decontamination, hard_negatives, html_extraction, language_id, license_scan, line_dedup, pii, sharding, simhash,
+    source_divergence, toxicity, vector_search,
 )
 from lendscope.sources.tables import read_table
 
@@ -130,3 +131,25 @@ def token_digests(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataF
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the passages of 50 words or more that repeat earlier text."""
     return line_dedup.drop_repeated_lines(read_table(spark, root, "documents"), min_words=50)
+
+
+def hard_negative_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five best matches of the same label.
+
+    Every seventh label is moved on by one first, so that the labels are as noisy as hand-made ones.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, root, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return html_extraction.extract_main_text(read_table(spark, root, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    )
+
+
+def source_wording(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and the terms that mark each of them."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
