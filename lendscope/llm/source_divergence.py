@@ -29,7 +29,7 @@ _LETTERS = frozenset(range(97, 123)) | frozenset(range(128, 256))
 #: Lower-cases A-Z and turns every byte that is no letter into a space; non-ASCII counts as letters.
 LETTERS_ONLY = bytes(b if b in _LETTERS else 32 for b in LOWER)
 
-_PARTS_PER_VALUE = 1_000_000_000
+_WHOLE = 1_000_000_000
 _TERMS_PER_PART = 200_000
 _BROADCAST_BYTES = 128 << 20
 _HELD_TERMS = 2_000_000
@@ -101,7 +101,8 @@ class _Vocabulary:
         for start, transducer in self._ready.get(lang, []):
             found = transducer.ordinals(words)
             there = np.flatnonzero(found >= 0)
-            yield there, found[there] + start
+            if len(there):
+                yield there, found[there] + start
 
 
 def _vocabularies(kept: DataFrame, total: int) -> Iterator[_Vocabulary]:
@@ -165,9 +166,9 @@ def _numbered(kept: DataFrame, vocabulary) -> DataFrame:
 
 def shares(counts: np.ndarray, totals: np.ndarray, terms_in_lang: int) -> np.ndarray:
     """Smoothed share of each term in whole parts of a billion, exact for counts of any size."""
-    if counts.max(initial=0) >= 2**63 // _PARTS_PER_VALUE - 1:
+    if counts.max(initial=0) >= 2**63 // _WHOLE - 1:
         counts = counts.astype(object)
-    return (1 + _PARTS_PER_VALUE * (counts + 1) // (totals + terms_in_lang)).astype(np.int64)
+    return (1 + _WHOLE * (counts + 1) // (totals + terms_in_lang)).astype(np.int64)
 
 
 def _compare(top_terms: int):

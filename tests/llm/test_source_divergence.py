@@ -7,9 +7,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lendscope.llm import source_divergence as divergence
 from lendscope.llm.source_divergence import shares, source_divergence
 from lendscope.llm.term_transducer import TermTransducer
 
@@ -64,7 +66,9 @@ def brute_force(rows, min_docs, top):
     return found
 
 
-def test_divergence_equals_brute_force(spark):
+@pytest.mark.parametrize("terms_per_part", [200_000, 1])
+def test_divergence_equals_brute_force(spark, monkeypatch, terms_per_part):
+    monkeypatch.setattr(divergence, "_TERMS_PER_PART", terms_per_part)
     rng = random.Random(4)
     words = ["Über", "the", "THE", "and", "x", "été", "𝔘", "can't", "a1b", "ſ"] + ["w" * i for i in range(1, 9)]
     rows = [(" ".join(rng.choices(words, k=rng.randint(0, 30))), rng.choice(["en", "de", None]), rng.choice("abc")) for _ in range(60)]
