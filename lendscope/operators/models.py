@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.risk import risk_band, risk_decision
@@ -72,34 +75,75 @@ def training_frame(df: DataFrame) -> tuple[DataFrame, int]:
     return cached, cached.count()
 
 
-def _weights(df: DataFrame, weight_col: str | None, n: int) -> float:
-    if weight_col is None:
-        return float(n)
-    return float(df.agg(F.sum(weight_col)).first()[0])
+#: Rounds of reweighted least squares; each reads the rows twice.
+LOGISTIC_ROUNDS = 10
 
 
-def fit_logistic(
-    train: DataFrame, prep: Preprocessing, label: str = "label", weight_col: str | None = None,
-    max_iter: int = 2000, tol: float = 1e-15,
-) -> FittedModel:
-    """Logistic model minimising summed (weighted) log-loss + 0.5 * |w|^2.
+def _penalised_loss(totals: Row, coefficients: np.ndarray) -> float:
+    return totals["loss"] + 0.5 * float(coefficients @ coefficients)
+
+
+def solve_logistic(features: DataFrame, label: str, weight: Column, tol: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept that minimise summed (weighted) log-loss + 0.5 * |w|^2.
 
-    Spark minimises the mean loss plus regParam/2 * |w|^2, so regParam is set to
-    1 / (sum of weights); the intercept is not penalised and no extra
-    standardisation is applied to the already-scaled features.
+    Newton's method: each round fits a ridge regression to the linear scores, moved and
+    weighted by how far the probabilities are off. Curvature is known exactly, so a few
+    rounds reach the minimum that a first-order solver approaches in hundreds.
     """
-    features, n = training_frame(
-        prep.transform(train).select(FEATURES, label, *([weight_col] if weight_col else []))
-    )
-    total = _weights(features, weight_col, n)
-    lr = LogisticRegression(
-        featuresCol=FEATURES, labelCol=label, maxIter=max_iter, tol=tol, regParam=1.0 / total,
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, family="binomial",
+    coefficients, intercept, model = None, 0.0, None
+    least = float("inf")
+    for _ in range(LOGISTIC_ROUNDS):
+        scored = model.transform(features) if model else features.withColumn("linear", F.lit(0.0))
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("linear")))
+        curve = F.greatest(p * (1 - p), F.lit(1e-12))
+        loss = F.log1p(F.exp(-F.abs("linear"))) + F.greatest("linear", F.lit(0.0)) - F.col(label) * F.col("linear")
+        moved = scored.select(
+            FEATURES, (weight * curve).alias("curve"), (F.col("linear") + (F.col(label) - p) / curve).alias("goal"),
+            (weight * loss).alias("loss"),
+        )
+        goal, mass = F.col("goal"), F.col("curve")
+        totals = moved.agg(
+            F.sum(mass).alias("mass"), F.sum("loss").alias("loss"), (F.sum(mass * goal) / F.sum(mass)).alias("mean"),
+            (F.sum(mass * goal * goal) / F.sum(mass)).alias("square"),
+        ).first()
+        reached = _penalised_loss(totals, coefficients if model else np.zeros(1))
+        if not reached <= least * (1 + 1e-9):
+            raise ArithmeticError("the logistic fit moves away from its minimum")
+        least = reached
+        # The regression divides its penalty by the summed weights and the deviation of its goal.
+        deviation = (totals["square"] - totals["mean"] ** 2) ** 0.5
+        model = LinearRegression(
+            featuresCol=FEATURES, labelCol="goal", weightCol="curve", predictionCol="linear", solver="normal",
+            regParam=deviation / totals["mass"], elasticNetParam=0.0, standardization=False,
+        ).fit(moved)
+        before, coefficients = coefficients, model.coefficients.toArray()
+        shift = np.abs(coefficients - (before if before is not None else 0)).max(initial=abs(model.intercept - intercept))
+        intercept = model.intercept
+        if shift < tol * max(1.0, np.abs(coefficients).max(initial=0)):
+            break
+    return coefficients, intercept
+
+
+def logistic_model(spark: SparkSession, coefficients: np.ndarray, intercept: float, label: str) -> LogisticRegressionModel:
+    """A stock logistic model with the given coefficients: a fit whose bounds leave no other choice."""
+    d = len(coefficients)
+    rows = [(float(i), Vectors.dense([float(i)] * d)) for i in (0, 1)]
+    fixed, constant = Matrices.dense(1, d, coefficients.tolist()), Vectors.dense([intercept])
+    return LogisticRegression(
+        featuresCol=FEATURES, labelCol=label, family="binomial", standardization=False, regParam=0.0, maxIter=1,
+        lowerBoundsOnCoefficients=fixed, upperBoundsOnCoefficients=fixed,
+        lowerBoundsOnIntercepts=constant, upperBoundsOnIntercepts=constant,
+    ).fit(spark.createDataFrame(rows, [label, FEATURES]))
+
+
+def fit_logistic(train: DataFrame, prep: Preprocessing, label: str = "label", weight_col: str | None = None) -> FittedModel:
+    """Logistic model minimising summed (weighted) log-loss + 0.5 * |w|^2; the intercept is not penalised."""
+    features, _ = training_frame(
+        prep.transform(train).select(FEATURES, F.col(label).cast("double").alias(label), *([weight_col] if weight_col else []))
     )
-    if weight_col:
-        lr.setWeightCol(weight_col)
-    model = lr.fit(features)
+    solved = solve_logistic(features, label, F.col(weight_col) if weight_col else F.lit(1.0))
     features.unpersist()
+    model = logistic_model(train.sparkSession, *solved, label)
     return FittedModel(LOGISTIC, PipelineModel(stages=[*prep.stages, model]), prep.stats)
 
 

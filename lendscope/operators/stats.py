@@ -1,8 +1,9 @@
-"""Column statistics computed in single distributed passes.
+"""Column statistics computed in few distributed passes.
 
-Medians use Spark's exact ``percentile`` aggregate, which keeps one counter per
-distinct value, so its buffer grows with the number of distinct values rather
-than with rows; all requested columns share one scan. Modes and level counts use
+Exact medians are found by narrowing: a quantile sketch names a range that must hold
+the middle, and only the values in that range are counted one by one. Memory is
+bounded for any number of rows and distinct values, and all requested columns share
+each pass. Modes and level counts use
 a grouped count over an unpivoted (column, level) view: partial aggregation
 collapses hot levels on the map side before the shuffle, so a level holding a
 third of all rows costs no more than a rare one.
@@ -12,20 +13,76 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import as_double, col, missing
 
 
+#: Steps of the quantile grid that narrows a range, and the accuracy of the sketch behind it.
+_GRID, _SKETCH = 100, 1000
+#: A range is narrowed further while more rows than this may lie in it.
+_COUNTED_ROWS = 200_000
+
+
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact median of each numeric column (mean of the two middle values)."""
-    if not columns:
+    """Exact median of each numeric column (mean of the two middle values); None if all are missing."""
+    ranges = {c: (float("-inf"), float("inf")) for c in columns}
+    rows: dict[str, int] = {}
+    wide = list(columns)
+    while wide:
+        narrowed = []
+        for c, (below, inside, grid) in _survey(df, {c: ranges[c] for c in wide}).items():
+            count, old = rows.setdefault(c, inside), ranges[c]
+            if not count:
+                continue
+            # One step of the grid on either side covers the error of the sketch.
+            first = ((count - 1) // 2 - below) * _GRID // inside - 1
+            last = (count // 2 - below + 1) * _GRID // inside + 2
+            ranges[c] = (grid[first] if first > 0 else old[0], grid[last] if last < _GRID else old[1])
+            if inside > _COUNTED_ROWS * _GRID // 5 and ranges[c] != old:
+                narrowed.append(c)
+        wide = narrowed
+    found = _middle_values(df, {c: ranges[c] for c in columns if rows[c]}, rows)
+    return {c: found.get(c) for c in columns}
+
+
+def _survey(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> dict[str, tuple[int, int, list[float]]]:
+    """Per column how many values lie below its range and inside, and quantiles of the latter."""
+    steps = F.array(*[F.lit(i / _GRID) for i in range(_GRID + 1)])
+    parts = []
+    for i, (c, (low, high)) in enumerate(ranges.items()):
+        x = as_double(df, c)
+        inside = x.between(low, high)
+        parts += [
+            F.count_if(x < low).alias(f"b{i}"), F.count_if(inside).alias(f"n{i}"),
+            F.percentile_approx(F.when(inside, x), steps, _SKETCH).alias(f"q{i}"),
+        ]
+    row = df.agg(*parts).first()
+    return {c: (row[f"b{i}"], row[f"n{i}"], row[f"q{i}"]) for i, c in enumerate(ranges)}
+
+
+def _middle_values(df: DataFrame, ranges: dict[str, tuple[float, float]], rows: dict[str, int]) -> dict[str, float]:
+    """Median of each column, whose middle values lie in its range, from counts of the values there."""
+    if not ranges:
         return {}
-    row = df.agg(
-        *[F.percentile(as_double(df, c), F.lit(0.5)).alias(f"m{i}") for i, c in enumerate(columns)]
-    ).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(columns)}
+
+    def value(c: str, low: float, high: float) -> Column:
+        x = as_double(df, c)
+        return F.struct(F.lit(c).alias("column"), F.when(x >= low, x).alias("value"), (x <= high).alias("counts"))
+
+    values = df.select(F.explode(F.array(*[value(c, *bounds) for c, bounds in ranges.items()])).alias("x")).select("x.*")
+    counted = values.where("counts").groupBy("column", "value").count().collect()
+    out = {}
+    for c in ranges:
+        # What lies below the range has no value and comes first.
+        upto, middle = 0, []
+        ranks = ((rows[c] - 1) // 2, rows[c] // 2)
+        for v, n in sorted(((r["value"], r["count"]) for r in counted if r["column"] == c), key=lambda x: (x[0] is not None, x[0])):
+            middle += [v for rank in ranks if upto <= rank < upto + n]
+            upto += n
+        out[c] = sum(middle) / 2
+    return out
 
 
 def approx_medians(
