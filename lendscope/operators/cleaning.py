@@ -27,9 +27,15 @@ def category_filter(df: DataFrame, selections: Mapping[str, Sequence[object]]) -
     return df.where(cond)
 
 
-def filter_report(filtered: DataFrame, table: DataFrame) -> tuple[int, int]:
-    """Kept and total row counts of a filter."""
-    return filtered.count(), table.count()
+def write_filtered(df: DataFrame, selections: Mapping[str, Sequence[object]], path: str) -> tuple[DataFrame, int, int]:
+    """Write the rows that :func:`category_filter` keeps as Parquet; return them with the kept and total row counts.
+
+    The filter runs once. Counting needs no column, so for Parquet tables it reads the
+    row counts that the files carry.
+    """
+    category_filter(df, selections).write.parquet(path)
+    kept = df.sparkSession.read.parquet(path)
+    return kept, kept.count(), df.count()
 
 
 def clean_median_mode(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

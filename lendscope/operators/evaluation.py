@@ -3,20 +3,22 @@
 Every metric is computed from one compact table of positives and negatives per
 distinct score (per model). Building it is a single aggregation with map-side
 combining, so a model holding a third of all decisions costs no more than any
-other. Exact ROC running sums then use two levels: fixed-width score buckets
-give per-bucket offsets from a table of at most ``buckets`` rows per model, and
-a window within each (model, bucket) adds the running sum of its own scores.
-No task ever holds all distinct scores of a model.
+other. Exact ROC running sums then use two levels: score ranges give offsets
+from a table of at most ``buckets`` rows per model, and a window within each
+(model, range) adds the running sum of its own scores. The ranges come from a
+quantile sketch, so each holds about as many distinct scores as any other,
+however close together the scores lie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 1024
 
 
 def score_counts(
@@ -34,6 +36,21 @@ def _bucket(score: Column, buckets: int) -> Column:
     return F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor(score * buckets))).cast("int")
 
 
+def with_score_range(counts: DataFrame, score: str, ranges: int, column: str) -> DataFrame:
+    """``counts`` with the number of the range its score lies in, ascending with the score.
+
+    The edges are quantiles of the distinct scores, so ranges are about equally full.
+    """
+    steps = F.array(*[F.lit(i / ranges) for i in range(ranges)])
+    edges = counts.agg(F.percentile_approx(F.col(score).cast("double"), steps, 10 * ranges)).first()[0] or []
+    inner = sorted({e for e in edges if abs(e) < float("inf")})
+    splits = [float("-inf"), *inner, float("inf")]
+    if len(splits) < 3:  # no score lies between two others
+        return counts.withColumn(column, F.lit(0.0))
+    ranged = counts.withColumn("__score", F.col(score).cast("double"))
+    return Bucketizer(splits=splits, inputCol="__score", outputCol=column, handleInvalid="keep").transform(ranged).drop("__score")
+
+
 def cumulative_counts(
     counts: DataFrame, keys: Sequence[str], score: str = "score", buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
@@ -45,7 +62,7 @@ def cumulative_counts(
     ``is_first`` (the highest score) and the keys' ``total_pos`` and ``total_neg``.
     """
     keys = list(keys)
-    c = counts.withColumn("__b", _bucket(F.col(score), buckets))
+    c = with_score_range(counts, score, buckets, "__b")
     per_bucket = c.groupBy(*keys, "__b").agg(
         F.sum("pos").alias("__bpos"),
         F.sum("neg").alias("__bneg"),

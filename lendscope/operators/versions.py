@@ -46,7 +46,7 @@ def normalized_status(c) -> F.Column:
     return F.lower(F.regexp_replace(c, r"^[ \t]+|[ \t]+$", ""))
 
 
-def latest_status(reports: DataFrame, key: str = "loan_id") -> DataFrame:
+def latest_status(reports: DataFrame, key: Sequence[str] = ("loan_id",)) -> DataFrame:
     """Current repayment status per loan from servicer reports.
 
     The latest report has the greatest reported_at, then received_at, then
@@ -55,6 +55,6 @@ def latest_status(reports: DataFrame, key: str = "loan_id") -> DataFrame:
     latest = F.max(
         F.struct("reported_at", "received_at", "event_id", normalized_status(F.col("status_text")).alias("status"))
     )
-    return reports.groupBy(key).agg(
+    return reports.groupBy(*key).agg(
         latest.alias("__l"), F.count_distinct("event_id").alias("reports")
-    ).select(key, F.col("__l.status").alias("status"), F.col("__l.reported_at").alias("reported_at"), "reports")
+    ).select(*key, F.col("__l.status").alias("status"), F.col("__l.reported_at").alias("reported_at"), "reports")

@@ -1,15 +1,17 @@
 """Current views of versioned tables: the portfolio and the repayment status.
 
 Both jobs reduce their input to the latest version per loan and merge the
-result into a stored table keyed by ``loan_id`` (see :func:`merge_into`).
+result into a stored table with one row per loan (see :mod:`lendscope.sources.keyed_table`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope import portfolio as P
 from lendscope.operators.versions import latest_by_key, latest_status
+from lendscope.sources import keyed_table
 from lendscope.sources.tables import new_output_dir, read_table
 
 
@@ -45,29 +47,36 @@ SELECT loan_id, status, reported_at, reports FROM (
 """
 
 
-def merge_into(updates: DataFrame, table_dir: str) -> None:
-    """Add a delivery of records to a keyed table; readers reduce all deliveries to the current rows.
-
-    A delivery that is repeated or older than the stored rows changes nothing in
-    the reduced result.
-    """
-    updates.write.mode("append").parquet(table_dir)
+def merge_portfolio(book: DataFrame, table_dir: str) -> DataFrame:
+    """Merge a delivery of loan records into the table of current loans and return that table."""
+    keyed_table.upsert(book, table_dir, [P.LOAN_KEY], [P.LOAN_VERSION])
+    return book.sparkSession.read.parquet(table_dir).select(book.columns)
 
 
 def portfolio_current_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the reduced loan records into a current table keyed by loan_id and read it."""
-    table = out_dir or new_output_dir(spark, "current-portfolio")
-    merge_into(current_portfolio(read_table(spark, root, "loan_book")), table)
-    return current_portfolio(spark.read.parquet(table))
+    """Merge the loan records into a current table keyed by loan_id and read it."""
+    return merge_portfolio(read_table(spark, root, "loan_book"), out_dir or new_output_dir(spark, "current-portfolio"))
 
 
-def outcome_status_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge servicer reports into a status table keyed by loan_id and read the current statuses.
+def merge_statuses(reports: DataFrame, table_dir: str) -> DataFrame:
+    """Merge servicer reports into the table of current statuses and return that table.
 
-    The table keeps each report once per delivery, without its source, since later
-    deliveries may resend a report or bring an older one.
+    ``<table_dir>/reports`` keeps each report once, since later deliveries may resend it
+    or bring an older one. ``<table_dir>/status`` holds one row per loan; only the loans in
+    buckets that the delivery touches are worked out again.
     """
-    table = out_dir or new_output_dir(spark, "loan-status")
-    reports = read_table(spark, root, "loan_outcomes").drop("source").distinct()
-    merge_into(reports, table)
-    return latest_status(spark.read.parquet(table))
+    spark = reports.sparkSession
+    bucket = keyed_table.BUCKET
+    touched = keyed_table.upsert(
+        reports.drop("source"), f"{table_dir}/reports", [P.LOAN_KEY, "event_id"], ["reported_at", "received_at"],
+        file_by=[P.LOAN_KEY],
+    )
+    if touched:
+        known = spark.read.parquet(f"{table_dir}/reports").where(F.col(bucket).isin(touched))
+        keyed_table.replace_buckets(latest_status(known, [P.LOAN_KEY, bucket]), f"{table_dir}/status")
+    return spark.read.parquet(f"{table_dir}/status").drop(bucket)
+
+
+def outcome_status_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge servicer reports into a status table keyed by loan_id and read the current statuses."""
+    return merge_statuses(read_table(spark, root, "loan_outcomes"), out_dir or new_output_dir(spark, "loan-status"))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.operators.cleaning import category_filter, clean_median_mode, filter_report
+from lendscope.operators.cleaning import clean_median_mode, write_filtered
 from lendscope.sources.csv_sink import write_csv
 from lendscope.sources.tables import new_output_dir, read_table
 
@@ -17,20 +16,17 @@ EXPLORER_SELECTION = {
 }
 
 
-def _write_row_counts(kept: DataFrame, table: DataFrame, out_dir: str) -> tuple[int, int]:
-    """Write the filter's kept and total rows to ``<out_dir>/row_counts`` and return them."""
-    counts = filter_report(kept, table)
-    report = table.sparkSession.createDataFrame([counts], "kept_rows bigint, total_rows bigint")
+def filter_rows(df: DataFrame, selection: dict, out_dir: str) -> DataFrame:
+    """Write the selected rows, and how many of all rows they are, under ``out_dir``; return the rows."""
+    kept, n_kept, n_total = write_filtered(df, selection, f"{out_dir}/kept")
+    report = df.sparkSession.createDataFrame([(n_kept, n_total)], "kept_rows bigint, total_rows bigint")
     write_csv(report, f"{out_dir}/row_counts", single_file=True)
-    return counts
+    return kept
 
 
 def filtered_portfolio(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Portfolio rows matching the explorer selection, unchanged; kept and total rows are written alongside."""
-    book = read_table(spark, root, "loan_book")
-    kept = category_filter(book, EXPLORER_SELECTION)
-    _write_row_counts(kept, book, out_dir or new_output_dir(spark, "filter"))
-    return kept
+    return filter_rows(read_table(spark, root, "loan_book"), EXPLORER_SELECTION, out_dir or new_output_dir(spark, "filter"))
 
 
 CATEGORY_FILTER_SQL = """
@@ -79,32 +75,21 @@ PORTFOLIO_EXPLORER_EXPORT_SQL = (
 )
 
 
-def explorer_export(
-    df: DataFrame, selection: dict, out_dir: str
-) -> tuple[DataFrame, dict[str, object]]:
-    """Filter, fill from the kept rows, and export both tables as CSV.
+def explorer_export(df: DataFrame, selection: dict, out_dir: str) -> DataFrame:
+    """Filter, fill from the kept rows, and export both tables as CSV; returns the cleaned rows.
 
-    Returns the cleaned rows and a report with kept/total counts and the paths.
-    The counts are also written to ``<out_dir>/row_counts``.
+    The kept and total row counts are written to ``<out_dir>/row_counts``.
     """
-    kept = category_filter(df, selection).persist(StorageLevel.MEMORY_AND_DISK)
-    n_kept, n_total = _write_row_counts(kept, df, out_dir)
+    kept = filter_rows(df, selection, out_dir)
     cleaned = clean_median_mode(kept)
     write_csv(kept, f"{out_dir}/filtered")
     write_csv(cleaned, f"{out_dir}/cleaned")
-    report = {
-        "kept_rows": n_kept,
-        "total_rows": n_total,
-        "filtered_csv": f"{out_dir}/filtered",
-        "cleaned_csv": f"{out_dir}/cleaned",
-    }
-    return cleaned, report
+    return cleaned
 
 
 def portfolio_explorer_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Explorer job: filter, fill from the kept rows, export filtered and cleaned CSV."""
     out = out_dir or new_output_dir(spark, "explorer")
     book = read_table(spark, root, "loan_book")
-    cleaned, _ = explorer_export(book, dict(EXPLORER_SELECTION), out)
-    return cleaned
+    return explorer_export(book, dict(EXPLORER_SELECTION), out)
 

@@ -42,6 +42,12 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lendscope-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_output(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller got from :func:`new_output_dir` and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext`` checkpoints at the shared folder and return it."""
     folder = shared_dir(spark)

@@ -3,9 +3,9 @@
 Every job keeps its progress (and its state, for the stateful ones) in a
 checkpoint folder on shared storage. Stateful jobs run an update-mode
 aggregation whose state is the current value per key; a ``foreachBatch`` sink
-writes each micro-batch's changed rows to ``<table>/batch_id=<n>``, overwriting
-that folder if a batch is replayed after a failure, so delivery is idempotent.
-Readers merge on read: the row from the highest batch id of each key is current.
+merges each micro-batch's changed rows into a stored table with one row per key.
+Rows carry the number of their batch, so a batch that is replayed after a failure
+changes nothing.
 
 Stateless scoring appends to a file sink, whose own commit log makes each row
 land exactly once.
@@ -25,6 +25,7 @@ from lendscope.functions.risk import risk_band, utc_month
 from lendscope.operators import models as md
 from lendscope.operators.versions import normalized_status
 from lendscope.plans.decisions import with_month_share
+from lendscope.sources import keyed_table
 
 
 def source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -44,19 +45,16 @@ def _start(stream, checkpoint: str, available_now: bool, name: str) -> Streaming
     return writer.start()
 
 
-def _batch_writer(table: str):
+def _table_writer(table: str, key: Sequence[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        keyed_table.upsert(batch.withColumn("batch_id", F.lit(batch_id)), table, key, ["batch_id"])
 
     return write
 
 
-def read_latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
-    """Current rows of an update table: per key, the row of the highest batch id."""
-    updates = spark.read.parquet(table)
-    payload = [c for c in updates.columns if c not in set(key) | {"batch_id"}]
-    best = F.max(F.struct("batch_id", *[F.col(c) for c in payload])).alias("__v")
-    return updates.groupBy(*key).agg(best).select(*key, *[F.col(f"__v.{c}").alias(c) for c in payload])
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """Current rows of a table that a stream keeps."""
+    return spark.read.parquet(table).drop("batch_id", keyed_table.BUCKET)
 
 
 # --- applicant scoring ---------------------------------------------------------------------
@@ -92,12 +90,12 @@ def start_portfolio_snapshot(
     current = records.groupBy(P.LOAN_KEY).agg(latest).select(
         P.LOAN_KEY, *[F.col(f"__v.{c}").alias(c) for c in [P.LOAN_VERSION, *payload]]
     )
-    stream = current.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
+    stream = current.writeStream.outputMode("update").foreachBatch(_table_writer(table, [P.LOAN_KEY]))
     return _start(stream, checkpoint, available_now, "portfolio_snapshot")
 
 
 def read_portfolio_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    return read_latest(spark, table, [P.LOAN_KEY]).select(*schema.fieldNames())
+    return read_current(spark, table).select(*schema.fieldNames())
 
 
 # --- repayment status ----------------------------------------------------------------------
@@ -119,17 +117,20 @@ def start_outcome_status(
     status = reports.groupBy(P.LOAN_KEY).agg(latest.alias("__l"), F.count(F.lit(1)).alias("reports")).select(
         P.LOAN_KEY, F.col("__l.status").alias("status"), F.col("__l.reported_at").alias("reported_at"), "reports"
     )
-    stream = status.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
+    stream = status.writeStream.outputMode("update").foreachBatch(_table_writer(table, [P.LOAN_KEY]))
     return _start(stream, checkpoint, available_now, "outcome_status")
 
 
 def read_outcome_status(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, [P.LOAN_KEY]).select(P.LOAN_KEY, "status", "reported_at", "reports")
+    return read_current(spark, table).select(P.LOAN_KEY, "status", "reported_at", "reports")
 
 
 # --- decision band mix ---------------------------------------------------------------------
 
 
+BAND_KEY = ("model_name", "month", "risk_band")
+
+
 def start_band_mix(
     spark: SparkSession, source_path: str, schema: T.StructType, table: str, checkpoint: str,
     available_now: bool = True,
@@ -140,10 +141,9 @@ def start_band_mix(
     counts = decisions.groupBy("model_name", month.alias("month"), risk_band(F.col("score")).alias("risk_band")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    stream = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
+    stream = counts.writeStream.outputMode("update").foreachBatch(_table_writer(table, BAND_KEY))
     return _start(stream, checkpoint, available_now, "decision_band_mix")
 
 
 def read_band_mix(spark: SparkSession, table: str) -> DataFrame:
-    counts = read_latest(spark, table, ["model_name", "month", "risk_band"])
-    return with_month_share(counts)
+    return with_month_share(read_current(spark, table))

@@ -101,3 +101,15 @@ def test_risk_bands_at_edges(spark):
     df = spark.createDataFrame([(0.0,), (0.25,), (0.5,), (0.75,), (1.0,)], "p double")
     got = [r[0] for r in df.select(risk_band(F.col("p"))).collect()]
     assert got == ["Low", "Low", "Moderate", "High", "Critical"]
+
+
+def test_ranges_spread_scores_that_lie_close_together(spark):
+    """A model that gives tiny scores only: many ranges hold them, and the curve is the same with one range."""
+    scores = spark.range(5000).select(
+        F.lit("tiny").alias("model_name"), (F.col("id") * 4e-8).alias("score"), (F.col("id") % 7 == 0).cast("int").alias("label")
+    )
+    counts = ev.score_counts(scores, ["model_name"])
+    sizes = ev.with_score_range(counts, "score", 50, "part").groupBy("part").count().collect()
+    assert len(sizes) > 40 and max(r["count"] for r in sizes) < 300
+    one, many = (ev.roc_auc(counts, ["model_name"], buckets=n).first() for n in (1, 50))
+    assert one == many

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendscope.operators.split import stratified_split
 from lendscope.plans import current
 from lendscope.sources import landing
+from lendscope.sources.keyed_table import upsert
 
 
 def test_fields_agree_with_csv_module(spark):
@@ -50,12 +51,23 @@ def test_deliveries_add_up(spark, sf0001, tmp_path):
             df.where(F.col("loan_id") % 2 == int(part == "odd")).write.mode("overwrite").parquet(f"{root}/{t}.parquet")
         return root
 
-    for job, whole in (
-        (current.portfolio_current_table, current.portfolio_current_view),
-        (current.outcome_status_table, current.outcome_latest_status),
+    for job, whole, files in (
+        (current.portfolio_current_table, current.portfolio_current_view, ""),
+        (current.outcome_status_table, current.outcome_latest_status, "/status"),
     ):
         table = str(tmp_path / job.__name__)
         for part in ("even", "odd", "even"):
             got = job(spark, deliver(job.__name__, part), table)
         want = whole(spark, sf0001)
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        stored = spark.read.parquet(table + files)
+        assert stored.count() == stored.select("loan_id").distinct().count() == want.count()
+
+
+def test_upsert_keeps_the_newest_row_in_the_files(spark, tmp_path):
+    table = str(tmp_path / "table")
+    schema = "k bigint, at int, note string"
+    for rows in ([(1, 5, "a"), (2, 5, "b"), (None, 1, "c")], [(1, 4, "late"), (2, 6, "new"), (3, 1, "d")], [(2, 6, "new")] * 3, []):
+        upsert(spark.createDataFrame(rows, schema), table, ["k"], ["at"], buckets=3)
+    got = {tuple(r) for r in spark.read.parquet(table).select("k", "at", "note").collect()}
+    assert got == {(1, 5, "a"), (2, 6, "new"), (3, 1, "d"), (None, 1, "c")} and spark.read.parquet(table).count() == 4
