@@ -6,7 +6,9 @@ are aligned in the same way. The share of template words matched is the coverage
 
 A notice that covers the template well enough must contain one of any sufficiently
 large set of its words. The template words that are rarest in the document mark
-the places worth aligning, so long documents stay cheap and no notice is missed.
+the places worth aligning, so long documents stay cheap. A notice may hold up to a
+quarter more words than its template; one that is wordier still is found by the name of
+the license in it, as the usual names are templates too.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from importlib import resources
 
 import pandas as pd
@@ -37,6 +40,45 @@ _GNU = {
     "agpl-3.0": ("program", "Affero General", "3"),
 }
 _CREATIVE_COMMONS = ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+_CREATIVE_COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+_CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+
+#: Names by which texts mention a license. Each must be present word by word.
+LICENSE_NAMES = {
+    "agpl-3.0": ["AGPLv3", "AGPL v3", "AGPL 3", "AGPL version 3", "GNU Affero General Public License v3"],
+    "apache-2.0": ["Apache License 2.0", "Apache License Version 2.0", "Apache License v2", "Apache 2.0"],
+    "bsd": ["BSD License"],
+    "bsd-2-clause": ["BSD 2-Clause", "2-Clause BSD"],
+    "bsd-3-clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "cc0-1.0": ["CC0 1.0", "CC0"],
+    "gpl-2.0": ["GPLv2", "GPL v2", "GPL 2", "GPL version 2", "GNU General Public License v2"],
+    "gpl-3.0": ["GPLv3", "GPL v3", "GPL 3", "GPL version 3", "GNU General Public License v3"],
+    "isc": ["ISC License"],
+    "lgpl-2.1": ["LGPLv2.1", "LGPL v2.1", "LGPL 2.1", "LGPL version 2.1", "GNU Lesser General Public License v2.1"],
+    "lgpl-3.0": ["LGPLv3", "LGPL v3", "LGPL 3", "LGPL version 3", "GNU Lesser General Public License v3"],
+    "mit": ["MIT License"],
+    "mpl-2.0": ["MPL 2.0", "MPLv2", "Mozilla Public License 2.0", "Mozilla Public License version 2.0"],
+    "unlicense": ["The Unlicense"],
+    **{
+        f"cc-{kind.lower()}-{version}": [
+            f"CC {kind} {version}",
+            f"Creative Commons {'-'.join(_CREATIVE_COMMONS_TERMS[term] for term in kind.split('-'))} {version}",
+        ] for kind in _CREATIVE_COMMONS for version in _CREATIVE_COMMONS_VERSIONS
+    },
+}
+
+
+def _name_templates() -> dict[str, str]:
+    """A template for each name of a license, its identifier in source files included."""
+    return {
+        f"{name}-name-{i}": phrase for name, phrases in LICENSE_NAMES.items()
+        for i, phrase in enumerate([f"SPDX-License-Identifier: {name}", *phrases])
+    }
+
+
+def license_of(notice: str) -> str:
+    """The license that a template of :data:`NOTICES` stands for."""
+    return re.sub(r"-(short|header|text|permission|name-[0-9]+)$", "", notice)
 
 
 def _license_texts() -> dict[str, str]:
@@ -75,6 +117,7 @@ NOTICES = {
     **{f"{name}-short": f"Licensed under the GNU {kind} Public License, version {v}." for name, (_, kind, v) in _GNU.items()},
     **{f"{name}-header": _GNU_HEADER.format(work=work, kind=kind, version=v) for name, (work, kind, v) in _GNU.items()},
     **_license_texts(),
+    **_name_templates(),
 }
 
 #: What tells a notice from similar ones of other licenses: phrases that must be present word by word.
@@ -94,6 +137,7 @@ NAMES = {
     **{f"cc-{kind.lower()}-4.0": [f"CC {kind} 4.0"] for kind in _CREATIVE_COMMONS},
     **{f"{name}-short": [f"GNU {kind} Public License version {v}"] for name, (_, kind, v) in _GNU.items()},
     **{f"{name}-header": [f"GNU {kind} Public License", f"version {v}"] for name, (_, kind, v) in _GNU.items()},
+    **{name: [phrase] for name, phrase in _name_templates().items()},
 }
 
 _WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010ffff]+")
@@ -218,24 +262,26 @@ def license_notices(text: Column, notices: dict[str, str] | None = None, coverag
     """Notices in a text column: array of license, start and end (characters, end exclusive) and coverage.
 
     NULL and empty texts have none. A notice that occurs several times is listed
-    each time.
+    each time. Without ``notices`` the usual licenses are looked for, each reported by
+    one name whatever the wording.
     """
-    finder = NoticeFinder(NOTICES, coverage, NAMES) if notices is None else NoticeFinder(notices, coverage)
+    usual = notices is None
+    finder = NoticeFinder(NOTICES, coverage, NAMES) if usual else NoticeFinder(notices, coverage)
 
     @pandas_udf("array<struct<license:string,start:int,end:int,coverage:double>>")
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([_spans(finder, t) for t in texts], dtype=object)
+        return pd.Series([_spans(finder, t, license_of if usual else str) for t in texts], dtype=object)
 
     bounded_batches()
     return run(text)
 
 
-def _spans(finder: NoticeFinder, text: str | None) -> list[dict]:
+def _spans(finder: NoticeFinder, text: str | None, named: Callable[[str], str]) -> list[dict]:
     found = finder.find(text)
     if not found:
         return []
     spans = [m.span() for m in _WORD.finditer(text)]
     return [
-        {"license": name, "start": spans[start][0], "end": spans[end - 1][1], "coverage": share}
+        {"license": named(name), "start": spans[start][0], "end": spans[end - 1][1], "coverage": share}
         for name, start, end, share in found
     ]

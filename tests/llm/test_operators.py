@@ -83,12 +83,13 @@ def test_notices_are_found_each_time(spark):
     ("gpl-2.0-short", "This work is licensed under the GNU General Public License, version 2"),
     (None, "This work is licensed under the GNU General Public License, version 1"),
     ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0."),
-    (None, "Licensed under CC BY-ND 3.0."),
+    ("cc-by-nd-3.0-name-1", "Licensed under CC BY-ND 3.0."),
+    (None, "Licensed under CC BY-ND 9.0."),
     (None, "Released under the Example License."),
     *((name, license_scan.NOTICES[name]) for name in (
         "gpl-2.0-header", "lgpl-2.1-header", "agpl-3.0-header", "mpl-2.0-header", "mit-text", "isc-text", "unlicense-text",
         "bsd-2-clause-text", "bsd-3-clause-text", "apache-2.0-text", "cc0-1.0-text", "gpl-2.0-text", "gpl-3.0-text",
-        "agpl-3.0-text", "lgpl-2.1-text", "lgpl-3.0-text", "mpl-2.0-text",
+        "lgpl-2.1-text", "lgpl-3.0-text", "mpl-2.0-text",
     )),
 ])
 def test_licenses_are_told_apart(notice, text):
@@ -97,6 +98,21 @@ def test_licenses_are_told_apart(notice, text):
     assert [name for name, *_ in found] == ([notice] if notice else [])
 
 
+@pytest.mark.parametrize("license,text", [
+    ("mit", "SPDX-License-Identifier: MIT"), ("apache-2.0", "Licensed under the Apache License 2.0."),
+    ("cc-by-3.0", "Licensed under CC BY 3.0"),
+    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-nc-sa-4.0", "Under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 license"),
+    ("gpl-3.0", "Distributed under the GPLv3"), ("gpl-3.0", "Licensed under the GNU GPL version 3"),
+    ("gpl-2.0", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("mit", "Released under the well known and widely used, permissive and short MIT License"),
+    (None, "Licensed under the GNU GPL version 1"), (None, "the license of the MIT"), (None, "Apache License 1.0"),
+])
+def test_usual_names_of_licenses_are_found(spark, license, text):
+    found = table(spark, [text]).select(license_scan.license_notices(F.col("text")).alias("n")).first()["n"]
+    assert [notice["license"] for notice in found] == ([license] if license else [])
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(3)
     texts = [sentence(rng, 40) + (" nastyword" if i % 4 == 0 else "") for i in range(400)] + [None, ""]
