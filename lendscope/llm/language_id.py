@@ -100,7 +100,8 @@ class LanguageModel:
         ``remembered`` keeps the scores of unseen words between calls.
         """
         words = _WORD.findall(text.lower()) if text else []
-        if not words or not self.languages:
+        # Signs such as ½ pass for word characters but are no letters.
+        if not self.languages or not any(letter.isalpha() for word in words for letter in word):
             return UNDETERMINED, 0.0
         seen, total = [], np.zeros(len(self.languages))
         for word in words:
@@ -161,7 +162,11 @@ def _entries(word: Column) -> Column:
 
 
 def language_of(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
-    """Struct of ``lang`` and ``score`` (0 to 1) predicted from ``text`` alone."""
+    """Struct of ``lang`` and ``score`` (0 to 1) predicted from ``text`` alone.
+
+    NULL texts and texts without a letter are ``und`` with score 0; of equally likely
+    languages the first in alphabetical order wins.
+    """
     shared, remembered = docs.sparkSession.sparkContext.broadcast(model), {}
 
     @pandas_udf("lang string, score double")

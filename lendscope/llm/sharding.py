@@ -1,6 +1,6 @@
 """Reproducible shuffle of a corpus into equally filled shards.
 
-Rows are numbered from 0 by their key, and a Feistel permutation of the numbers
+Rows are numbered from 0 by a hash and their key, and a Feistel permutation of the numbers
 gives each row its place in the shuffled order. Shard and slot follow from the
 place by arithmetic, so either can be computed for any row number without
 touching the data.
@@ -21,19 +21,19 @@ _MOST_WALKS = 64
 def number_rows(df: DataFrame, key: str, name: str = "row_number") -> tuple[DataFrame, int]:
     """``df`` with a column ``name`` numbering its rows from 0 without gaps, and the number of rows.
 
-    The numbers follow from the keys alone: rows are dealt into a fixed number of
-    buckets by a hash of the key, numbered by key within each bucket and moved up
-    by the size of the buckets before. Rows with equal keys are ordered by a hash
-    of their other columns; full copies are interchangeable.
+    The numbers follow from the rows alone: they are dealt into a fixed number of
+    buckets by a hash of all columns, numbered by key within each bucket and moved up
+    by the size of the buckets before. So rows with equal keys spread over the buckets
+    unless they are full copies, which are interchangeable.
     """
-    bucket = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(_NUMBER_BUCKETS))
+    hashable = [F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    bucket = F.pmod(F.xxhash64(*hashable), F.lit(_NUMBER_BUCKETS))
     sizes = df.groupBy(bucket.alias("__bucket")).count().collect()  # at most _NUMBER_BUCKETS rows
     starts, total = [], 0
     for row in sorted(sizes):
         starts.append((row["__bucket"], total))
         total += row["count"]
     offsets = df.sparkSession.createDataFrame(starts, "__bucket bigint, __start bigint")
-    hashable = [F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
     order = F.row_number().over(
         Window.partitionBy("__bucket").orderBy(F.col(f"`{key}`"), F.xxhash64(*hashable))
     ).cast("bigint")
@@ -80,8 +80,8 @@ def shuffled_place(number: Column, rows: int, seed: int = 0) -> Column:
 def shuffle_into_shards(docs: DataFrame, shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard).
 
-    Shard sizes differ by at most one row. The same keys, seed and shard count give
-    the same placement on any cluster. NULL keys are numbered like any other key;
+    Shard sizes differ by at most one row. The same rows, seed and shard count give
+    the same placement on any cluster. Columns of these names are replaced. NULL keys are numbered like any other key;
     an empty table stays empty.
     """
     numbered, rows = number_rows(docs, key, "__number")

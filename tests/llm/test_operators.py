@@ -258,3 +258,19 @@ def test_later_passages_are_deleted(spark):
     got = [r["text"] for r in cleaned.orderBy("doc_id").collect()]
     assert got == [texts[0], f"{own[1]}\n{own[2]}", f"{own[3]}\n{own[4]}", texts[3], None, "", ""]
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, t, lang, "s", "x", 7) for i, (t, lang) in enumerate(
+        [("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5)], SCHEMA)
+    model = language_id.train(docs)
+    assert [model.predict(t, {})[0] for t in ("½ ²", "12 ٣", "½ the dog", None)] == ["und", "und", "en", "und"]
+
+
+def test_rows_with_one_key_spread_over_buckets(spark):
+    """Half of the rows have no key; they are still numbered without gaps, and in many buckets."""
+    docs = table(spark, [f"text {i}" for i in range(400)]).withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id")))
+    numbered, total = sharding.number_rows(docs, "doc_id", "n")
+    rows = sorted(numbered.where("doc_id is null").select("n").collect())
+    assert total == 400 and numbered.select("n").distinct().count() == 400
+    assert rows[-1]["n"] - rows[0]["n"] > 300  # one bucket would give 200 numbers in a row
