@@ -16,9 +16,13 @@ from pyspark.sql import types as T
 from lendscope.functions.columns import as_double, col, is_integral_type, missing, value
 from lendscope.operators import stats
 from lendscope.operators.target import choose_positive_label, distinct_target_values, label_text
+from lendscope.sources.tables import stored
 
 UNKNOWN_LEVEL = "Unknown"
 
+#: Most target classes whose fences are sent to every task.
+BROADCAST_CLASSES = 10_000
+
 
 def portfolio_summary(
     spark: SparkSession, df: DataFrame, target: str, predictors: Sequence[str]
@@ -84,8 +88,9 @@ def histogram_by_class(df: DataFrame, column: str, target: str, bins: int = 20)
 def box_stats_by_class(df: DataFrame, column: str, target: str) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier counts per target class.
 
-    Quartiles interpolate linearly between order statistics. A second pass joins
-    the per-class quartiles (one row per class) back to find whiskers.
+    Quartiles interpolate linearly between order statistics. A second pass compares
+    every value with the fences of its class; as long as the classes are few, they go to
+    each task and the table is not shuffled.
     """
     x = as_double(df, column)
     t = value(df, target)
@@ -100,11 +105,14 @@ def box_stats_by_class(df: DataFrame, column: str, target: str) -> DataFrame:
         F.col("q")[1].alias("median"),
         F.col("q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quartiles = stored(quartiles, "quartiles")
     fences = quartiles.select(
         F.col("__class").alias("__k"),
         (F.col("q1") - 1.5 * F.col("iqr")).alias("lo_fence"),
         (F.col("q3") + 1.5 * F.col("iqr")).alias("hi_fence"),
     )
+    if quartiles.count() <= BROADCAST_CLASSES:
+        fences = F.broadcast(fences)
     joined = base.join(fences, base["__class"].eqNullSafe(fences["__k"]), "left")
     xv = F.col("__x")
     whiskers = joined.groupBy("__class").agg(
