@@ -76,7 +76,7 @@ def training_frame(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 #: Rounds of reweighted least squares; each reads the rows twice.
-LOGISTIC_ROUNDS = 10
+LOGISTIC_ROUNDS = 20
 
 
 def _penalised_loss(totals: Row, coefficients: np.ndarray) -> float:
@@ -120,8 +120,8 @@ def solve_logistic(features: DataFrame, label: str, weight: Column, tol: float =
         shift = np.abs(coefficients - (before if before is not None else 0)).max(initial=abs(model.intercept - intercept))
         intercept = model.intercept
         if shift < tol * max(1.0, np.abs(coefficients).max(initial=0)):
-            break
-    return coefficients, intercept
+            return coefficients, intercept
+    raise ArithmeticError("the logistic fit does not settle")
 
 
 def logistic_model(spark: SparkSession, coefficients: np.ndarray, intercept: float, label: str) -> LogisticRegressionModel:
@@ -136,14 +136,32 @@ def logistic_model(spark: SparkSession, coefficients: np.ndarray, intercept: flo
     ).fit(spark.createDataFrame(rows, [label, FEATURES]))
 
 
+#: Most features that the regression behind each Newton step takes.
+NEWTON_FEATURES = 4096
+
+
 def fit_logistic(train: DataFrame, prep: Preprocessing, label: str = "label", weight_col: str | None = None) -> FittedModel:
-    """Logistic model minimising summed (weighted) log-loss + 0.5 * |w|^2; the intercept is not penalised."""
-    features, _ = training_frame(
+    """Logistic model minimising summed (weighted) log-loss + 0.5 * |w|^2; the intercept is not penalised.
+
+    Where Newton's method does not settle, or features are too many for it, Spark's
+    first-order solver takes over.
+    """
+    features, rows = training_frame(
         prep.transform(train).select(FEATURES, F.col(label).cast("double").alias(label), *([weight_col] if weight_col else []))
     )
-    solved = solve_logistic(features, label, F.col(weight_col) if weight_col else F.lit(1.0))
+    try:
+        if len(prep.names()) > NEWTON_FEATURES:
+            raise ArithmeticError("too many features")
+        solved = solve_logistic(features, label, F.col(weight_col) if weight_col else F.lit(1.0))
+        model = logistic_model(train.sparkSession, *solved, label)
+    except ArithmeticError:
+        total = features.agg(F.sum(weight_col)).first()[0] if weight_col else rows
+        solver = LogisticRegression(
+            featuresCol=FEATURES, labelCol=label, maxIter=2000, tol=1e-12, regParam=1.0 / total, standardization=False,
+            family="binomial",
+        )
+        model = (solver.setWeightCol(weight_col) if weight_col else solver).fit(features)
     features.unpersist()
-    model = logistic_model(train.sparkSession, *solved, label)
     return FittedModel(LOGISTIC, PipelineModel(stages=[*prep.stages, model]), prep.stats)
 
 

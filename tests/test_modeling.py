@@ -136,3 +136,15 @@ def test_class_weights_balance_totals(spark):
     df = spark.createDataFrame([(0,), (0,), (0,), (1,)], "label int")
     w = {r.label: r.weight for r in modeling.class_weight_table(df).collect()}
     assert w[0] == pytest.approx(2 / 3) and w[1] == pytest.approx(2.0)
+
+
+@pytest.mark.parametrize("most_features", [4096, 0])
+def test_separable_classes_are_fitted(spark, monkeypatch, most_features):
+    """Both solvers reach the same finite minimum where a line parts the classes."""
+    monkeypatch.setattr(md, "NEWTON_FEATURES", most_features)
+    df = spark.range(400).select((F.col("id") / 100).alias("a"), (F.col("id") >= 150).cast("int").alias("label"))
+    prep = fx.fit_preprocessing(df, ["a"])
+    model = md.fit_logistic(df, prep)
+    rows = model.pipeline.transform(df).select(vector_to_array("features").alias("f"), "label").toPandas()
+    beta = _newton(np.array(rows["f"].tolist()), rows["label"].to_numpy(float))
+    assert [v for _, v in md.coefficients(model)] == pytest.approx(beta.tolist(), abs=1e-3)
