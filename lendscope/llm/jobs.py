@@ -91,12 +91,20 @@ def _count_of(kind: str) -> Column:
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in every document: counts by kind and the position of each find."""
+    """Personal data and secrets in every document: counts by kind and the position of each find.
+
+    Counts and digest of the four pattern kinds cover what the patterns find; ``n_secret``
+    and ``spans`` also cover what the tagger adds.
+    """
     docs = read_table(spark, root, "documents")
-    tagger = pii.learn_from_patterns(docs)
+    tagger = pii.learn_from_examples(docs)
     found = docs.select("doc_id", pii.personal_data(docs, F.col("text"), tagger).alias("f")).select("doc_id", "f.*")
     counts = [_count_of(kind).alias(f"n_{kind}") for kind in pii.KINDS]
-    return found.select("doc_id", *counts, _hex_digest(_listed("base")).alias("base_sha256"), _listed("spans").alias("spans"))
+    secrets = F.size(F.filter("spans", lambda s: s["kind"] == "secret")).cast("bigint")
+    return found.select(
+        "doc_id", *counts, _hex_digest(_listed("base")).alias("base_sha256"), _listed("spans").alias("spans"),
+        secrets.alias("n_secret"),
+    )
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,9 @@ and up that hold at least ``min_words`` words form a run, and every run is hashe
 whole. The smallest line hash of a run is its fingerprint; runs whose fingerprint
 occurs once are set aside, and the others are compared by their whole hash. A run
 that occurred earlier (in a document with a smaller id, or higher up in the same
-document) is deleted; overlapping runs add up to the full repeated passage.
+document) is deleted; overlapping runs add up to the full repeated passage. A run that
+overlaps its own first occurrence stays, so the first copy of a passage that repeats
+itself remains whole.
 
 Only whole lines count: a passage whose whole lines hold fewer than ``min_words``
 words stays, even if words of a partly equal first or last line would complete it.
@@ -72,11 +74,18 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .select(*_KEY, "run.*").distinct(),
         "runs",
     )
-    shared = runs.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    # Both small sides are stored, so that the joins read plain tables and a frequent line or run can be split.
+    shared = stored(runs.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "shared-fingerprints")
     matched = runs.join(shared, "fingerprint")
-    place = F.struct("__doc", "__text_hash", "first_line")
-    firsts = matched.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return matched.join(firsts, "content").where(place > F.col("first")).select(*_KEY, "first_line", "last_line")
+    place = F.struct("__doc", "__text_hash", "first_line", "last_line")
+    firsts = stored(
+        matched.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
+        "first-runs",
+    )
+    first = F.col("first")
+    same_text = F.col("__doc").eqNullSafe(first["__doc"]) & F.col("__text_hash").eqNullSafe(first["__text_hash"])
+    later = (place > first) & (~same_text | (F.col("first_line") > first["last_line"]))
+    return matched.join(firsts, "content").where(later).select(*_KEY, "first_line", "last_line")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:

@@ -2,7 +2,12 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. A
 bidirectional LSTM with CRF transitions learns from labelled spans how such data
-looks in its surroundings and adds spans that no pattern matches.
+looks in its surroundings and adds spans that no pattern matches: above all secrets,
+such as access tokens and passwords, which have no pattern of their own.
+
+Where the tagger reads a card number whose check digit is wrong or an IP address with
+a part above 255, the exact rule wins and the span is dropped. So is a secret of digits
+alone, since it cannot be told from any other number.
 
 The tagger reads overlapping windows. Each character takes its tag from the window
 in which it lies deepest, and spans are read from the tags of the whole text. If
@@ -21,12 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.char_tagger import CharTagger, codes
-from lendscope.llm.storage import bounded_batches, in_sample
+from lendscope.llm.secret_examples import named_secrets, with_secret
+from lendscope.llm.storage import bounded_batches, in_sample, stored
 
+#: Kinds that the patterns find.
 KINDS = ["email", "ip", "card", "phone"]
+#: Kinds that the tagger tells apart.
+TAGGED = [*KINDS, "secret"]
 WINDOW = 80
 _STEP = WINDOW // 2
-_SHORTEST = 6
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -43,7 +51,7 @@ class DataTagger(CharTagger):
     """Tagger of all kinds; with ``everywhere`` it also reads text without a digit or an @."""
 
     def __init__(self, everywhere: bool) -> None:
-        super().__init__(1 + 2 * len(KINDS))
+        super().__init__(1 + 2 * len(TAGGED))
         self.everywhere = everywhere
 
 
@@ -103,7 +111,7 @@ def _tags(spans: list[tuple[str, int, int]], start: int) -> list[int]:
     tags = [0] * WINDOW
     for kind, first, end in spans:
         for at in range(max(first, start), min(end, start + WINDOW)):
-            tags[at - start] = 1 + 2 * KINDS.index(kind) + (at > first)
+            tags[at - start] = 1 + 2 * TAGGED.index(kind) + (at > first)
     return tags
 
 
@@ -134,21 +142,47 @@ def train(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans",
     return tagger
 
 
-def learn_from_patterns(docs: DataFrame, text_col: str = "text", key_col: str = "doc_id", rows: int = 4000) -> DataTagger:
-    """A tagger taught by the pattern matches in about ``rows`` documents, drawn by a hash of their key."""
-    sample = docs.where(in_sample(F.col(f"`{key_col}`"), docs.count(), rows)).select(F.col(f"`{text_col}`").alias("text"))
-    return train(sample.withColumn("spans", pattern_matches(F.col("text"))))
+def learn_from_examples(docs: DataFrame, text_col: str = "text", key_col: str = "doc_id", rows: int = 4000) -> DataTagger:
+    """A tagger taught by about ``rows`` documents, drawn by a hash of their key.
+
+    Its labels are the pattern matches, secrets that stand beside a telling name, and
+    made-up secrets set into every fourth of these documents.
+    """
+    text = F.col(f"`{text_col}`").cast("string")
+    sample = docs.where(in_sample(F.col(f"`{key_col}`"), docs.count(), rows)).where(text.isNotNull())
+    examples = stored(sample.select(_example(text, F.xxhash64(text)).alias("e")).select("e.*"), "labelled-spans")
+    return train(examples)
 
 
-def pattern_matches(text: Column) -> Column:
-    """What the patterns find in a text column, as labelled spans."""
+def labelled_example(text: str, seed: int) -> tuple[str, list[tuple[str, int, int]]]:
+    """``text``, with a made-up secret for every fourth seed, and the spans in it that are known."""
+    text = with_secret(text, seed) if seed % 4 == 0 else text
+    secrets = named_secrets(text)
+    return text, secrets + [s for s in pattern_spans(text) if _is_free(s, secrets)]
 
-    @pandas_udf(SPANS)
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([_as_rows(pattern_spans(t)) for t in texts], dtype=object)
+
+def _example(text: Column, seed: Column) -> Column:
+    @pandas_udf(f"text string, spans {SPANS}")
+    def run(texts: pd.Series, seeds: pd.Series) -> pd.DataFrame:
+        made = [labelled_example(t, int(s)) for t, s in zip(texts, seeds)]
+        return pd.DataFrame({"text": [t for t, _ in made], "spans": [_as_rows(s) for _, s in made]})
 
     bounded_batches()
-    return run(text)
+    return run(text, seed)
+
+
+def _is_free(span: tuple[str, int, int], taken: list[tuple[str, int, int]]) -> bool:
+    return all(span[2] <= t[1] or span[1] >= t[2] for t in taken)
+
+
+def _is_refused(kind: str, found: str) -> bool:
+    """Whether an exact rule speaks against what the tagger takes ``found`` for."""
+    if kind == "card":
+        digits = re.sub("[^0-9]", "", found)
+        return not (12 <= len(digits) <= 19 and _luhn(digits))
+    if kind == "secret":
+        return not re.search("[^0-9 -]", found)
+    return kind == "ip" and any(_number(part) > 255 for part in re.findall("[0-9]+", found))
 
 
 def _as_rows(spans: list[tuple[str, int, int]]) -> list[dict]:
@@ -158,7 +192,7 @@ def _as_rows(spans: list[tuple[str, int, int]]) -> list[dict]:
 def _read_tags(tags: np.ndarray) -> list[tuple[str, int, int]]:
     spans, at = [], 0
     for at in np.flatnonzero(tags):
-        kind, inside = KINDS[(tags[at] - 1) // 2], (tags[at] - 1) % 2
+        kind, inside = TAGGED[(tags[at] - 1) // 2], (tags[at] - 1) % 2
         if inside and spans and spans[-1][2] == at and spans[-1][0] == kind:
             spans[-1] = (kind, spans[-1][1], int(at) + 1)
         else:
@@ -205,10 +239,10 @@ def find_all(texts: list[str], tagger: DataTagger) -> tuple[list, list]:
     for text, known, more in zip(texts, base, tagged_spans(texts, tagger)):
         new = [
             s for s in more
-            if s[2] - s[1] >= _SHORTEST and (tagger.everywhere or _TELLING.search(text, s[1], s[2]))
-            and all(s[2] <= k[1] or s[1] >= k[2] for k in known)
+            if (tagger.everywhere or _TELLING.search(text, s[1], s[2]))
+            and _is_free(s, known) and not _is_refused(s[0], text[s[1]:s[2]])
         ]
-        both.append(sorted(known + new, key=lambda f: (f[1], KINDS.index(f[0]))))
+        both.append(sorted(known + new, key=lambda f: (f[1], TAGGED.index(f[0]))))
     return base, both
 
 

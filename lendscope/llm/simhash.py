@@ -215,8 +215,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     since nothing tells them apart from their group.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, **settings)
-    if not groups.groupBy(id_col, "text_hash").count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates([id_col, text_col])
+    known = F.col(f"`{id_col}`").isNotNull()
+    if not groups.where(known).groupBy(id_col, "text_hash").count().where("count > 1").isEmpty():
+        docs = docs.where(known).dropDuplicates([id_col, text_col]).unionByName(docs.where(~known))
     drop = groups.where(F.col(id_col) != F.col("component_id")).select(
         F.col(id_col).alias("__drop_id"), F.col("text_hash").alias("__drop_hash")
     ).distinct()

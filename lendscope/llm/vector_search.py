@@ -3,7 +3,8 @@
 A vector is cut into segments, each summarised by its mean and deviation. Together
 with the vectors' lengths these bound the distance between two vectors from below,
 and so their inner product from above. Candidates are sifted with few segments,
-then more, and only survivors are compared in full.
+then more. After each level the most promising survivors are compared in full, which
+raises the score that the others have to reach; what remains is compared in full.
 
 Queries and candidates are dealt into blocks of bounded size and every pair of
 blocks is searched on its own, so memory does not grow with either side.
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LEVELS = (4, 16)
+_LEVELS = (4, 16, 32)
 _BATCH = 512
 _EXACT = 2.0**52
 
@@ -34,10 +35,30 @@ def _segments(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(means, axis=1), np.stack(deviations, axis=1)
 
 
-def _least_distances(queries: tuple, vectors: tuple, query_norms: np.ndarray, norms: np.ndarray) -> np.ndarray:
-    """Lower bounds of squared distances from segment means and deviations."""
-    products = queries[0] @ vectors[0].T + queries[1] @ vectors[1].T
-    return query_norms[:, None] + norms[None, :] - 2 * products
+def _highest_scores(queries: tuple, vectors: tuple) -> np.ndarray:
+    """Upper bounds of inner products from segment means and deviations.
+
+    The squared distance is at least ``|q|² + |v|²`` less twice this bound.
+    """
+    return queries[0] @ vectors[0].T + queries[1] @ vectors[1].T
+
+
+def _sift(bounds: np.ndarray, query: np.ndarray, finer: list, vectors: np.ndarray, others: np.ndarray, k: int, slack: float) -> np.ndarray:
+    """Rows of ``vectors`` among ``others`` that may belong to the ``k`` best of ``query``.
+
+    ``bounds`` are the coarsest bounds of all rows; ``finer`` holds the segments of the
+    query and of all vectors for each further level.
+    """
+    alive, bounds, floor = others, bounds[others], -np.inf
+    for of_query, of_vectors in [*finer, (None, None)]:
+        if len(alive) <= k:
+            break
+        promising = alive[np.argpartition(-bounds, k - 1)[:k]]
+        floor = max(floor, float((vectors[promising] @ query).min()))
+        alive = alive[bounds >= floor - slack]
+        if of_query is not None:
+            bounds = _highest_scores(of_query, (of_vectors[0][alive], of_vectors[1][alive]))
+    return alive
 
 
 def top_k(
@@ -49,30 +70,23 @@ def top_k(
     """
     limit = max(np.abs(queries).max(initial=0), 1.0) * max(np.abs(vectors).max(initial=0), 1.0) * max(1, vectors.shape[1])
     exact = np.float64 if limit < _EXACT else object
-    norms, query_norms = (vectors**2).sum(axis=1), (queries**2).sum(axis=1)
+    lengths, longest = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1).max(initial=0)
     summaries = [(_segments(queries, n), _segments(vectors, n)) for n in _LEVELS]
     full_vectors = vectors.astype(exact) if exact is np.float64 else _whole(vectors)
     full_queries = queries.astype(exact) if exact is np.float64 else _whole(queries)
     found = []
     for low in range(0, len(queries), _BATCH):
         rows = slice(low, low + _BATCH)
-        bounds = None
-        floors = None
-        for of_queries, of_vectors in summaries:
-            distances = _least_distances(
-                (of_queries[0][rows], of_queries[1][rows]), of_vectors, query_norms[rows], norms
+        (of_queries, of_vectors), *finer = summaries
+        coarse = _highest_scores((of_queries[0][rows], of_queries[1][rows]), of_vectors)
+        for i, bounds in enumerate(coarse, low):
+            survivors = _sift(
+                bounds, full_queries[i], [((q[0][i], q[1][i]), v) for q, v in finer], full_vectors,
+                np.flatnonzero(ids != query_ids[i]), k, 1e-9 * (1 + lengths[i] * longest),
             )
-            highest = (query_norms[rows][:, None] + norms[None, :] - distances) / 2
-            bounds = highest if bounds is None else np.minimum(bounds, highest)
-            if floors is None:
-                floors = _reached(full_queries[rows], full_vectors, bounds, k)
-        slack = 1e-9 * (1 + np.sqrt(query_norms[rows])[:, None] * np.sqrt(norms.max(initial=0)))
-        for i, keep in enumerate(bounds >= floors[:, None] - slack):
-            survivors = np.flatnonzero(keep)
-            survivors = survivors[ids[survivors] != query_ids[low + i]]
-            scores = full_vectors[survivors] @ full_queries[low + i]
+            scores = full_vectors[survivors] @ full_queries[i]
             best = np.lexsort((ids[survivors], -scores))[:k]
-            found.append((np.full(len(best), query_ids[low + i]), ids[survivors][best], scores[best]))
+            found.append((np.full(len(best), query_ids[i]), ids[survivors][best], scores[best]))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -82,16 +96,6 @@ def _whole(vectors: np.ndarray) -> np.ndarray:
     return np.array([[int(x) for x in row] for row in vectors], dtype=object).reshape(vectors.shape)
 
 
-def _reached(queries: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
-    """A score that at least ``k`` other vectors reach for each query, from the most promising ones."""
-    tried = min(k + 1, bounds.shape[1])  # one may be the query itself
-    if tried <= k:
-        return np.full(len(queries), -np.inf)
-    promising = np.argpartition(-bounds, tried - 1, axis=1)[:, :tried]
-    scores = np.einsum("qkd,qd->qk", vectors[promising], queries).astype(float)
-    return scores.min(axis=1)
-
-
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
     vector_col: str = "embedding", scale: int = 64, block_rows: int = 16_384, query_rows: int = 8_192,
