@@ -21,7 +21,7 @@ from lendscope.functions.columns import as_double, col
 from lendscope.operators import evaluation as ev
 from lendscope.operators import features as fx
 from lendscope.operators import models as md
-from lendscope.operators import stats
+from lendscope.operators import levels, stats
 from lendscope.operators.split import TEST, TRAIN, split_counts, stratified_split
 from lendscope.operators.target import encode_target, labeled_rows, validate_binary_target
 from lendscope.operators.versions import latest_by_key, latest_status
@@ -160,19 +160,16 @@ IMPUTE_CATEGORICAL_SQL = "SELECT applicant_row_id, " + ", ".join(
 
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     """Slot of each applicant's (filled) level among the portfolio's levels; NULL if unseen."""
-    st = fx.fit_stats(book(spark, root), P.CATEGORICAL_PREDICTORS)
-    app = applicants(spark, root)
-    cells = []
-    for c in st.categorical:
-        levels = st.levels[c]
-        filled = F.coalesce(col(c), F.lit(st.modes[c]))
-        pos = F.array_position(F.array(*[F.lit(lv) for lv in levels]), filled)
-        cells.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.when(pos > 0, pos - 1).cast("int").alias("slot"),
-            F.lit(len(levels)).cast("int").alias("slots"),
-        ))
-    return app.select("applicant_row_id", F.explode(F.array(*cells)).alias("c")).select(
+    index = levels.level_index(book(spark, root), P.CATEGORICAL_PREDICTORS)
+    totals = levels.level_totals(index)
+    slots = {c: f"slot_{i}" for i, c in enumerate(P.CATEGORICAL_PREDICTORS) if c in totals}
+    placed = levels.with_slots(impute_categorical(spark, root), index, slots)
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"), F.col(name).cast("int").alias("slot"), F.lit(totals[c]).cast("int").alias("slots")
+        ) for c, name in slots.items()
+    ])
+    return placed.select("applicant_row_id", F.explode(cells).alias("c")).select(
         "applicant_row_id", "c.column_name", "c.slot", "c.slots"
     )
 
