@@ -232,15 +232,37 @@ def tagged_spans(texts: list[str], tagger: DataTagger, batch: int = 1024) -> lis
     return spans
 
 
+def _whole_secrets(text: str, spans: list[tuple[str, int, int]]):
+    """``spans`` in order, secrets widened to the whole run of letters and digits at both ends."""
+    done = 0
+    for kind, start, end in spans:
+        if kind == "secret":
+            if end <= done:
+                continue
+            while start > done and text[start - 1].isalnum():
+                start -= 1
+            while end < len(text) and text[end].isalnum():
+                end += 1
+            done = end
+        yield kind, start, end
+
+
+def _adds(span: tuple[str, int, int], known: list[tuple[str, int, int]]) -> bool:
+    """Whether ``span`` meets no known span; a secret may hold one, such as digits that pass for a card."""
+    if span[0] == "secret":
+        known = [k for k in known if k[1] < span[1] or k[2] > span[2]]
+    return _is_free(span, known)
+
+
 def find_all(texts: list[str], tagger: DataTagger) -> tuple[list, list]:
     """Per text: the pattern spans, and those with the tagger's further spans added."""
     base = [pattern_spans(t) for t in texts]
     both = []
     for text, known, more in zip(texts, base, tagged_spans(texts, tagger)):
         new = [
-            s for s in more
+            s for s in _whole_secrets(text, more)
             if (tagger.everywhere or _TELLING.search(text, s[1], s[2]))
-            and _is_free(s, known) and not _is_refused(s[0], text[s[1]:s[2]])
+            and _adds(s, known) and not _is_refused(s[0], text[s[1]:s[2]])
         ]
         both.append(sorted(known + new, key=lambda f: (f[1], TAGGED.index(f[0]))))
     return base, both
