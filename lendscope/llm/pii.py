@@ -142,6 +142,23 @@ def train(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans",
     return tagger
 
 
+def learn_from_patterns(docs: DataFrame, text_col: str = "text", key_col: str = "doc_id", rows: int = 4000) -> DataTagger:
+    """A tagger taught by the pattern matches alone, in about ``rows`` documents drawn by a hash of their key."""
+    sample = docs.where(in_sample(F.col(f"`{key_col}`"), docs.count(), rows)).select(F.col(f"`{text_col}`").alias("text"))
+    return train(sample.withColumn("spans", pattern_matches(F.col("text"))))
+
+
+def pattern_matches(text: Column) -> Column:
+    """What the patterns find in a text column, as labelled spans."""
+
+    @pandas_udf(SPANS)
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([_as_rows(pattern_spans(t)) for t in texts], dtype=object)
+
+    bounded_batches()
+    return run(text)
+
+
 def learn_from_examples(docs: DataFrame, text_col: str = "text", key_col: str = "doc_id", rows: int = 4000) -> DataTagger:
     """A tagger taught by about ``rows`` documents, drawn by a hash of their key.
 
