@@ -44,3 +44,19 @@ def test_forest_learns_what_decides_the_outcome(spark):
     assert model.classifier.getNumTrees == 9
     wrong = md.score(model, rows).where((F.col("default_probability") >= 0.5) != (F.col("label") == 1))
     assert wrong.isEmpty()
+
+
+def test_large_forest_grows_in_parts_without_stored_nodes(spark, tmp_path):
+    rows = spark.range(600).select(
+        (F.col("id") % 10).cast("double").alias("a"), F.pmod(F.xxhash64("id"), F.lit(7)).cast("double").alias("noise"),
+        (F.col("id") % 10 > 6).cast("int").alias("label"),
+    )
+    model = md.fit_forest(rows, fx.fit_preprocessing(rows, ["a", "noise"]), trees=10, pairs=2400)
+    assert [f.getNumTrees for f in model.forests] == [3, 3, 4]
+    assert not any(f.getCacheNodeIds() for f in model.forests)
+    importance = dict(md.importances(model))
+    assert importance["a"] > 0.9 and sum(importance.values()) == pytest.approx(1)
+    scored = md.score(model, rows)
+    assert scored.where((F.col("default_probability") >= 0.5) != (F.col("label") == 1)).isEmpty()
+    again = md.score(md.FittedModel.load(spark, model.save(str(tmp_path))), rows)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
