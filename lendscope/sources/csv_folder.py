@@ -1,16 +1,15 @@
 """Reader for folders of CSV files on shared storage.
 
-Files are listed without opening them for data, grouped by their header, and each group
-is read by Spark's CSV reader in one go. Types are then inferred file by file, by the
-same rules as for uploaded lines.
+The lines of all files are read in one go, however many headers they have, and parsed by
+Spark's CSV parser. Types are then inferred file by file, by the same rules as for uploaded
+lines.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.sources import landing
@@ -45,12 +44,29 @@ class CsvFolder:
         return self.cells.where(F.col("file_path") == file_path).select(*values)
 
 
-def headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """First line of every file below ``folder`` whose name fits ``pattern``: ``file_path, line``."""
+def folder_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Lines of every file below ``folder`` whose name fits ``pattern``, written once.
+
+    ``place`` grows along a file's first block, where ``opens`` is true, and no two lines share one.
+    """
     text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(folder)
-    starts = text.where(F.col("_metadata.file_block_start") == 0)
-    lines = starts.select(F.col(_PATH).alias("file_path"), "value", F.monotonically_increasing_id().alias("place"))
-    return lines.groupBy("file_path").agg(F.min_by("value", "place").alias("line"))
+    return stored(text.select(
+        F.col(_PATH).alias("file_path"), "value", F.monotonically_increasing_id().alias("place"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens"),
+    ), "csv-lines")
+
+
+def parsed_line(line: Column, width: int) -> Column:
+    """``fields`` of a line below a header with ``width`` names, and whether it holds more: ``too_long``."""
+    names = [f"c{i}" for i in range(width)]
+    row = F.from_csv(line, ", ".join(f"{n} string" for n in [*names, "odd_line"]), {
+        "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd_line", "maxCharsPerColumn": "-1",
+    })
+    # The parsed row is bound to a name, so that each line is parsed once and not once for each field.
+    return F.get(F.transform(F.array(row), lambda r: F.struct(
+        F.array(*[landing.known_value(r[n]) for n in names]).alias("fields"),
+        F.coalesce(F.size(landing.raw_fields(r["odd_line"])) > width, F.lit(False)).alias("too_long"),
+    )), F.lit(0))
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> CsvFolder:
@@ -58,29 +74,23 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Csv
 
     Empty files have no header and are left out.
     """
-    layouts = headers(spark, folder, pattern).groupBy("line").agg(F.collect_list("file_path").alias("paths")).select(
-        landing.header_fields(F.col("line")).alias("header"), "paths"
-    )
-    rows = None
-    for header, paths in layouts.collect():  # the driver lists every file to plan a read anyway
-        names = [f"c{i}" for i in range(len(header))]
-        read = spark.read.schema(", ".join(f"{n} string" for n in [*names, "odd_line"])).options(
-            header=True, quote='"', escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord="odd_line", maxCharsPerColumn=-1,
-        ).csv([unquote(path) for path in paths])  # listed paths are URL-encoded
-        more = F.coalesce(F.size(landing.raw_fields(F.col("odd_line"))) > len(header), F.lit(False))
-        part = read.select(
-            F.col(_PATH).alias("file_path"), F.array(*[F.lit(h) for h in header]).alias("header"),
-            F.array(*[landing.known_value(F.col(n)) for n in names]).alias("fields"), more.alias("too_long"),
-        )
-        rows = part if rows is None else rows.union(part)
-    if rows is None:
-        rows = spark.createDataFrame([], "file_path string, header array<string>, fields array<string>, too_long boolean")
-    rows = stored(rows, "csv-cells")
+    lines = folder_lines(spark, folder, pattern)
+    first = lines.where("opens").groupBy("file_path").agg(F.min("place").alias("place"))
+    header = landing.header_fields(F.col("value"))
+    shapes = stored(lines.join(first, ["file_path", "place"]).select(
+        "file_path", F.col("place").alias("first"), header.alias("header"), F.size(header).alias("columns")
+    ), "csv-headers")
+    line = F.lit(None)
+    for (width,) in shapes.select("columns").distinct().collect():  # headers differ more than their widths do
+        line = F.when(F.col("columns") == width, parsed_line(F.col("value"), width)).otherwise(line)
+    data = lines.join(shapes, "file_path").where((F.col("place") != F.col("first")) & F.col("value").rlike(r"[^\x00-\x20]"))
+    if shapes.isEmpty():
+        line = parsed_line(F.col("value"), 1)
+    rows = stored(data.select("file_path", "header", line.alias("line")).select("file_path", "header", "line.*"), "csv-cells")
     found = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"), F.max("too_long").alias("too_long"))
-    shapes = headers(spark, folder, pattern).select("file_path", landing.header_fields(F.col("line")).alias("header"))
     accepted = ~F.coalesce("too_long", F.lit(False))
     files = stored(shapes.join(found, "file_path", "left").select(
-        "file_path", "header", F.size("header").alias("columns"), accepted.alias("accepted"),
+        "file_path", "header", "columns", accepted.alias("accepted"),
         F.when(accepted, F.coalesce("lines", F.lit(0))).cast("bigint").alias("data_rows"),
     ), "csv-files")
     cells = rows.join(files.where("accepted").select("file_path"), "file_path", "left_semi")
