@@ -83,7 +83,8 @@ def explorer_export(df: DataFrame, selection: dict, out_dir: str) -> DataFrame:
     kept = filter_rows(df, selection, out_dir)
     cleaned = clean_median_mode(kept)
     write_csv(kept, f"{out_dir}/filtered")
-    write_csv(cleaned, f"{out_dir}/cleaned")
+    # Missing notes are filled with one text of up to several KB, which takes no room when compressed.
+    write_csv(cleaned, f"{out_dir}/cleaned", compression="gzip")
     return cleaned
 
 

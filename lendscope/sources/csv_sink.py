@@ -54,13 +54,14 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv(
     df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False,
-    partition_by: str | None = None,
+    partition_by: str | None = None, compression: str = "none",
 ) -> str:
     """Write ``df`` as CSV files under ``path`` (one file per partition by default).
 
     ``single_file`` coalesces to one task, meant only for small reports such as
     a leaderboard or a one-row template. ``partition_by`` writes one folder per
-    value of that column (one file each), e.g. one scored export per batch.
+    value of that column (one file each), e.g. one scored export per batch. ``compression``
+    may be "gzip"; :func:`read_csv` reads such files as well.
     """
     out = csv_ready(df)
     if single_file:
@@ -68,7 +69,7 @@ def write_csv(
     writer = out
     if partition_by:
         writer = out.repartition(col(partition_by))
-    w = writer.write.mode(mode).options(**_WRITE_OPTIONS)
+    w = writer.write.mode(mode).options(**_WRITE_OPTIONS, compression=compression)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)
