@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope import portfolio as P
@@ -33,13 +33,18 @@ def walk_forward_validation(spark: SparkSession, root: str, out_dir: str | None
     book = read_table(spark, root, "loan_book").select(
         P.LOAN_KEY, P.LOAN_VERSION, P.TARGET, "application_ts", *P.PREDICTORS
     )
-    current = latest_by_key(book, [P.LOAN_KEY], [P.LOAN_VERSION]).where(F.col(P.TARGET).isNotNull())
-    current.withColumn("quarter", F.trunc(utc_date(current, "application_ts"), "quarter")).write.parquet(f"{out}/loans")
-    loans = spark.read.parquet(f"{out}/loans")
+    # Each version of a loan holds from its arrival until the next one, so one table tells what was known at any time.
+    versions = latest_by_key(book, [P.LOAN_KEY, P.LOAN_VERSION], [])
+    versions = versions.withColumn("known_from", epoch_micros(versions, P.LOAN_VERSION)).withColumn(
+        "known_until", F.lead("known_from").over(Window.partitionBy(P.LOAN_KEY).orderBy("known_from"))
+    ).where(F.col(P.TARGET).isNotNull())
+    versions.withColumn("quarter", F.trunc(utc_date(versions, "application_ts"), "quarter")).write.parquet(f"{out}/loans")
+    versions = spark.read.parquet(f"{out}/loans")
+    loans = versions.where("known_until is null")
     scored = []
     for (quarter,) in loans.select("quarter").distinct().orderBy("quarter").collect():
-        before = book.where(epoch_micros(book, P.LOAN_VERSION) < _micros(quarter))
-        known = latest_by_key(before, [P.LOAN_KEY], [P.LOAN_VERSION]).where(F.col(P.TARGET).isNotNull())
+        start = _micros(quarter)
+        known = versions.where((F.col("known_from") < start) & (F.col("known_until").isNull() | (F.col("known_until") >= start)))
         try:
             model = fit_portfolio_logistic(known)
         except TargetError:
