@@ -35,6 +35,17 @@ def test_shapes_and_rejection(spark):
     assert files["landing/d2/c.csv"].data_rows == 0
 
 
+def test_shapes_read_headers_and_data_lines_once_each(spark, capsys):
+    landing.file_shapes(lines_df(spark, FILES)).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 2
+
+
+def test_first_line_that_is_too_long_is_named(spark):
+    files = {"landing/w/x.csv": ["a,b", "1,2", "1,2,3,4", "1,2,3", "1"], "landing/w/y.csv": ["a,b", "1", "1,2"]}
+    got = {r.file_path: (r.accepted, r.data_rows, r.bad_line) for r in landing.file_shapes(lines_df(spark, files)).collect()}
+    assert got == {"landing/w/x.csv": (False, None, 3), "landing/w/y.csv": (True, 2, None)}
+
+
 def test_fields_unquote_and_null_tokens(spark):
     lines = lines_df(spark, FILES)
     cells = landing.data_cells(lines, landing.file_shapes(lines)).where("file_path = 'landing/d1/a.csv'")
