@@ -47,7 +47,7 @@ def segment_files(lines: DataFrame, out_dir: str, k: int = CLUSTERS) -> DataFram
     """
     files = uploads.file_shapes(lines)
     types = stored(landing.column_types(lines, files), "column-types")
-    checks = uploads.target_checks(lines).select("file_path", "reason")
+    checks = uploads.target_checks(lines, files=files, types=types).select("file_path", "reason")
     judged = files.where("accepted").select("file_path", "data_rows").join(checks, "file_path").join(
         clustering_features(types), "file_path", "left"
     )

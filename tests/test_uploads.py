@@ -71,6 +71,9 @@ def test_validation_and_positive_labels(spark):
     checks = {r.file_path: (r.valid, r.reason, r.distinct_values) for r in uploads.target_checks(lines).collect()}
     assert checks["landing/d1/a.csv"] == (True, None, 2)
     assert checks["landing/d2/c.csv"] == (False, "no_rows", 0)
+    files = uploads.file_shapes(lines)
+    known = uploads.target_checks(lines, files=files, types=landing.column_types(lines, files))
+    assert {r.file_path: (r.valid, r.reason, r.distinct_values) for r in known.collect()} == checks
     labels = {r.file_path: (r.positive_label, r.negative_label) for r in uploads.positive_labels(lines).collect()}
     assert labels["landing/d1/a.csv"] == ("bad", "good")
     assert labels["landing/d3/credit_risk_dataset.csv"] == ("True", "False")
