@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -56,6 +58,18 @@ def test_split_ignores_partitioning_and_splits_copies_exactly(spark):
     assert keys_a == keys_b
 
 
+def test_split_never_shuffles_all_keys(spark, monkeypatch):
+    """Only the keys of the bucket that holds the quota are counted one by one."""
+    rows = spark.range(1000).selectExpr("id AS k", "CAST(id % 2 AS INT) AS y")
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(
+        type(rows), "collect", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or collect(df)
+    )
+    stratified_split(rows, "y", ["k"])
+    by_key = re.search(r"Aggregate \[[^\]]*__h#.*", plans[-1], re.DOTALL)
+    assert by_key and "Join" in by_key[0]
+
+
 def test_unseen_level_is_all_zero(spark):
     fit = spark.createDataFrame([("a",), ("b",)], "c string")
     prep = fx.fit_preprocessing(fit, ["c"])
