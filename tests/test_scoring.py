@@ -60,3 +60,17 @@ def test_large_forest_grows_in_parts_without_stored_nodes(spark, tmp_path):
     assert scored.where((F.col("default_probability") >= 0.5) != (F.col("label") == 1)).isEmpty()
     again = md.score(md.FittedModel.load(spark, model.save(str(tmp_path))), rows)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
+
+
+def test_forest_grows_in_few_tasks(spark, monkeypatch):
+    """Each task writes the statistics of every node, so tasks follow the cores and rows, not the shuffle partitions."""
+    rows = spark.range(400).select((F.col("id") % 10).cast("double").alias("a"), (F.col("id") % 10 > 6).cast("int").alias("label"))
+    tasks, fit = [], md.RandomForestClassifier.fit
+    monkeypatch.setattr(md.RandomForestClassifier, "fit", lambda self, df: tasks.append(df.rdd.getNumPartitions()) or fit(self, df))
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    try:
+        md.fit_forest(rows, fx.fit_preprocessing(rows, ["a"]), trees=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks == [cores]
