@@ -59,6 +59,15 @@ def test_loaded_models_score_alike(spark, shops, trained):
         assert before == after
 
 
+def test_both_models_learn_from_one_shuffle_of_the_rows(shops, tmp_path, monkeypatch):
+    frames, persist = [], type(shops).persist
+    monkeypatch.setattr(type(shops), "persist", lambda df, *level: frames.append(df.columns) or persist(df, *level))
+    modeling.train_and_compare(
+        shops, str(tmp_path / "run"), trees=2, max_depth=2, target="state", predictors=["rent", "town"], key=["shop"]
+    )
+    assert sum("features" in columns for columns in frames) == 1
+
+
 def test_files_are_written(spark, trained):
     for name in ["leaderboard", "roc_curve", "confusion_matrix"]:
         assert spark.read.csv(f"{trained.out_dir}/{name}", header=True).count() > 0
