@@ -68,6 +68,17 @@ def test_both_models_learn_from_one_shuffle_of_the_rows(shops, tmp_path, monkeyp
     assert sum("features" in columns for columns in frames) == 1
 
 
+def test_saved_and_loaded_scores_need_no_join(spark, sf0001, trained, monkeypatch):
+    model = modeling.fit_portfolio_logistic(modeling.book(spark, sf0001))
+    path = model.save(f"{trained.out_dir}/portfolio")
+    result = modeling.TrainingResult({model.name: model, "again": model}, None, {model.name: path, "again": path}, "", None)
+    monkeypatch.setattr(modeling, "train_and_compare", lambda *_: result)
+    scores = modeling.model_save_load(spark, sf0001, trained.out_dir)
+    assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert scores.count() == 2 * modeling.applicants(spark, sf0001).count()
+    assert scores.where(~F.col("score_saved").eqNullSafe(F.col("score_loaded"))).isEmpty()
+
+
 def test_files_are_written(spark, trained):
     for name in ["leaderboard", "roc_curve", "confusion_matrix"]:
         assert spark.read.csv(f"{trained.out_dir}/{name}", header=True).count() > 0
