@@ -68,6 +68,25 @@ def test_both_models_learn_from_one_shuffle_of_the_rows(shops, tmp_path, monkeyp
     assert sum("features" in columns for columns in frames) == 1
 
 
+def test_training_keeps_no_second_copy_of_the_rows(spark, shops, tmp_path, monkeypatch):
+    plans, persist = [], type(shops).persist
+
+    def noted(df, *level):
+        if "features" in df.columns:
+            plans.append((df._jdf.queryExecution().executedPlan().toString(), df.rdd.getNumPartitions()))
+        return persist(df, *level)
+
+    monkeypatch.setattr(type(shops), "persist", noted)
+    monkeypatch.setattr(modeling, "new_output_dir", lambda _, name: str(tmp_path / name))
+    modeling.train_and_compare(
+        shops.coalesce(1), str(tmp_path / "run"), trees=2, max_depth=2, target="state", predictors=["rent", "town"], key=["shop"]
+    )
+    [(plan, tasks)] = plans
+    assert "Exchange" not in plan
+    assert tasks >= spark.sparkContext.defaultParallelism
+    assert [p.name for p in tmp_path.iterdir()] == ["run"]
+
+
 def test_saved_and_loaded_scores_need_no_join(spark, sf0001, trained, monkeypatch):
     model = modeling.fit_portfolio_logistic(modeling.book(spark, sf0001))
     path = model.save(f"{trained.out_dir}/portfolio")
