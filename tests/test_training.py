@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators import models as md
+from lendscope.operators.features import fit_preprocessing
 from lendscope.operators.target import TargetError
 from lendscope.plans import modeling, scoring, validation
 from tests.oracle import assert_matches
@@ -87,6 +88,13 @@ def test_training_keeps_no_second_copy_of_the_rows(spark, shops, tmp_path, monke
     assert [p.name for p in tmp_path.iterdir()] == ["run"]
 
 
+def test_features_of_stored_rows_never_go_to_disk(shops, tmp_path):
+    rows = md.write_evenly(shops.select("rent", "town", (F.col("state") == "closed").cast("int").alias("label")), 600, str(tmp_path / "rows"))
+    features, count = md.feature_frame(rows, fit_preprocessing(rows, ["rent", "town"]), spread=False)
+    assert count == 600 and features.storageLevel.useMemory and not features.storageLevel.useDisk
+    features.unpersist()
+
+
 def test_saved_and_loaded_scores_need_no_join(spark, sf0001, trained, monkeypatch):
     model = modeling.fit_portfolio_logistic(modeling.book(spark, sf0001))
     path = model.save(f"{trained.out_dir}/portfolio")
