op8_exact_top_k: sift candidates for a batch of queries at once

Symptom: Finding the 20 best matches took 2,348 CPU seconds per GB of vectors, nearly all of it in Python.
Evidence: With 51,282 vectors, 46 task seconds went into the search stage: each query picked, copied and sorted its candidates on its own, and the finest bounds took as many products as comparing the vectors in full.
Fix: Bounds and full scores of 64 queries are matrix products now, only the k best scores are sorted, and a level of bounds is used only where it takes fewer products than a full comparison.
Effect: at 0.6 GB of input CPU 278 -> 126 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 15171 -> 1989 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 1014 -> 120 s, peak JVM execution memory of a task 415 -> 415 MB; with hot keys, at 0.6 GB of input CPU 163 -> 128 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,8 +3,10 @@
 A vector is cut into segments, each summarised by its mean and deviation. Together
 with the vectors' lengths these bound the distance between two vectors from below,
 and so their inner product from above. Candidates are sifted with few segments,
-then more. After each level the most promising survivors are compared in full, which
+then more. At each level the most promising survivors are compared in full, which
 raises the score that the others have to reach; what remains is compared in full.
+A batch of queries is sifted at once by matrix products, and a candidate stays while
+any query of the batch may still want it.
 
 Queries and candidates are dealt into blocks of bounded size and every pair of
 blocks is searched on its own, so memory does not grow with either side.
@@ -18,47 +20,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LEVELS = (4, 16, 32)
-_BATCH = 512
+_BATCH = 64
 _EXACT = 2.0**52
 
 
-def _segments(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scaled mean and deviation of each of ``count`` segments, one row per vector.
+def _segments(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Scaled means, then deviations, of ``count`` segments, one row per vector.
 
-    Scaling by the root of the segment length turns the bound into a sum of products.
+    Scaling by the root of the segment length turns the bound into a sum of products:
+    the squared distance of two vectors is at least ``|q|² + |v|²`` less twice the
+    product of their rows, so that product is the highest score the two can have.
     """
     means, deviations = [], []
     for part in np.array_split(vectors, min(count, max(1, vectors.shape[1])), axis=1):
         root = np.sqrt(max(1, part.shape[1]))
         means.append(part.mean(axis=1) * root if part.shape[1] else np.zeros(len(part)))
         deviations.append(part.std(axis=1) * root if part.shape[1] else np.zeros(len(part)))
-    return np.stack(means, axis=1), np.stack(deviations, axis=1)
+    return np.stack(means + deviations, axis=1)
 
 
-def _highest_scores(queries: tuple, vectors: tuple) -> np.ndarray:
-    """Upper bounds of inner products from segment means and deviations.
-
-    The squared distance is at least ``|q|² + |v|²`` less twice this bound.
-    """
-    return queries[0] @ vectors[0].T + queries[1] @ vectors[1].T
-
-
-def _sift(bounds: np.ndarray, query: np.ndarray, finer: list, vectors: np.ndarray, others: np.ndarray, k: int, slack: float) -> np.ndarray:
-    """Rows of ``vectors`` among ``others`` that may belong to the ``k`` best of ``query``.
-
-    ``bounds`` are the coarsest bounds of all rows; ``finer`` holds the segments of the
-    query and of all vectors for each further level.
-    """
-    alive, bounds, floor = others, bounds[others], -np.inf
-    for of_query, of_vectors in [*finer, (None, None)]:
-        if len(alive) <= k:
-            break
-        promising = alive[np.argpartition(-bounds, k - 1)[:k]]
-        floor = max(floor, float((vectors[promising] @ query).min()))
-        alive = alive[bounds >= floor - slack]
-        if of_query is not None:
-            bounds = _highest_scores(of_query, (of_vectors[0][alive], of_vectors[1][alive]))
-    return alive
+def _levels(width: int) -> list[int]:
+    """Numbers of segments to sift with; two products per segment must be fewer than a full comparison takes."""
+    return [n for n in _LEVELS if 2 * n < width] or [_LEVELS[0]]
 
 
 def top_k(
@@ -70,23 +53,31 @@ def top_k(
     """
     limit = max(np.abs(queries).max(initial=0), 1.0) * max(np.abs(vectors).max(initial=0), 1.0) * max(1, vectors.shape[1])
     exact = np.float64 if limit < _EXACT else object
-    lengths, longest = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1).max(initial=0)
-    summaries = [(_segments(queries, n), _segments(vectors, n)) for n in _LEVELS]
+    slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0))
+    summaries = [(_segments(queries, n), _segments(vectors, n)) for n in _levels(vectors.shape[1])]
     full_vectors = vectors.astype(exact) if exact is np.float64 else _whole(vectors)
     full_queries = queries.astype(exact) if exact is np.float64 else _whole(queries)
     found = []
     for low in range(0, len(queries), _BATCH):
         rows = slice(low, low + _BATCH)
-        (of_queries, of_vectors), *finer = summaries
-        coarse = _highest_scores((of_queries[0][rows], of_queries[1][rows]), of_vectors)
-        for i, bounds in enumerate(coarse, low):
-            survivors = _sift(
-                bounds, full_queries[i], [((q[0][i], q[1][i]), v) for q, v in finer], full_vectors,
-                np.flatnonzero(ids != query_ids[i]), k, 1e-9 * (1 + lengths[i] * longest),
-            )
-            scores = full_vectors[survivors] @ full_queries[i]
-            best = np.lexsort((ids[survivors], -scores))[:k]
-            found.append((np.full(len(best), query_ids[i]), ids[survivors][best], scores[best]))
+        asking, asked = query_ids[rows], full_queries[rows]
+        alive, floors = np.arange(len(ids)), np.full(len(asking), -np.inf)
+        for of_queries, of_vectors in summaries:
+            if len(alive) <= k:
+                break
+            bounds = of_queries[rows] @ of_vectors[alive].T
+            bounds[asking[:, None] == ids[alive]] = -np.inf
+            promising = alive[np.argpartition(bounds, -k, axis=1)[:, -k:]]
+            floors = np.maximum(floors, [float((full_vectors[p] @ q).min()) for p, q in zip(promising, asked)])
+            alive = alive[(bounds >= (floors - slack[rows])[:, None]).any(axis=0)]
+        scores = asked @ full_vectors[alive].T
+        scores[asking[:, None] == ids[alive]] = -np.inf
+        least = np.partition(scores, -k, axis=1)[:, -k, None] if len(alive) > k else -np.inf
+        row, column = np.unravel_index(np.flatnonzero((scores >= least) & (scores > -np.inf)), scores.shape)
+        matches, products = ids[alive[column]], scores[row, column]
+        best = np.lexsort((matches, -products, row))
+        best = best[np.arange(len(row)) - np.searchsorted(row, row) < k]  # places within each query
+        found.append((asking[row[best]], matches[best], products[best]))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))

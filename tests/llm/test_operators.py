@@ -230,6 +230,25 @@ def test_vector_search_matches_brute_force(spark):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_vector_search_with_copies_and_repeated_ids():
+    """Queries of several batches; a third of the vectors are copies and most ids come twice."""
+    rng, k = np.random.default_rng(11), 6
+    for width, largest in ((0, 9), (3, 9), (70, 9), (70, 10**9)):
+        vectors = rng.integers(-largest, largest, (200, width)).astype(float)
+        vectors[:60] = vectors[60]
+        ids = rng.permutation(200) // 2
+        want = []
+        whole = [[int(x) for x in v] for v in vectors]
+        for q, query in zip(ids, whole):
+            scores = sorted((-sum(a * b for a, b in zip(v, query)), i) for i, v in zip(ids, whole) if i != q)
+            want += [(q, i, -s) for s, i in scores[:k]]
+        assert [(q, i, int(s)) for q, i, s in zip(*vector_search.top_k(ids, vectors, ids, vectors, k))] == want
+
+
+def test_bounds_take_fewer_products_than_full_comparisons():
+    assert [vector_search._levels(width) for width in (0, 10, 64, 65, 768)] == [[4], [4], [4, 16], [4, 16, 32], [4, 16, 32]]
+
+
 def test_long_texts_encode_like_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
     with open(path, encoding="utf-8") as file:
