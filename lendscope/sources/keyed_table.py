@@ -7,6 +7,7 @@ any Parquet reader sees them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -35,27 +36,36 @@ def replace_buckets(rows: DataFrame, table_dir: str) -> None:
         .partitionBy(BUCKET).parquet(table_dir)
 
 
+def _filled_buckets(table: DataFrame) -> list[int]:
+    """Buckets that hold rows, read off the folders of the table's files."""
+    return sorted({int(re.search(rf"/{BUCKET}=(\d+)/", file)[1]) for file in table.inputFiles()})
+
+
 def upsert(
     updates: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str], file_by: Sequence[str] | None = None,
-    buckets: int = 64,
+    buckets: int = 64, one_per_key: bool = False,
 ) -> list[int]:
     """Merge a delivery into the table: per key the row with the greatest ``order`` stays.
 
     Repeated and older rows change nothing. ``file_by`` names the key columns that choose
     the bucket, all of them by default; it and ``buckets`` must stay the same for a table.
+    ``one_per_key`` says that no key comes twice in ``updates``, so they need not be reduced first.
     Returns the buckets that were touched.
     """
     spark = updates.sparkSession
-    staged = new_output_dir(spark, "delivery")
     bucket = F.pmod(F.xxhash64(*[col(c) for c in file_by or key]), F.lit(buckets)).cast("int")
-    latest_by_key(updates, key, order).withColumn(BUCKET, bucket).write.parquet(staged)
+    latest = (updates if one_per_key else latest_by_key(updates, key, order)).withColumn(BUCKET, bucket)
+    stored = _existing(spark, table_dir)
+    if stored is None:  # nothing to merge with
+        replace_buckets(latest, table_dir)
+        first = _existing(spark, table_dir)
+        return _filled_buckets(first) if first is not None else []
+    staged = new_output_dir(spark, "delivery")
+    latest.write.parquet(staged)
     rows = spark.read.parquet(staged)
     touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]  # at most ``buckets``
     if touched:
-        stored = _existing(spark, table_dir)
-        if stored is not None:
-            stored = stored.where(F.col(BUCKET).isin(touched))
-            rows = merge_latest(stored, rows, [*key, BUCKET], order)
-        replace_buckets(rows, table_dir)
+        stored = stored.where(F.col(BUCKET).isin(touched))
+        replace_buckets(merge_latest(stored, rows, [*key, BUCKET], order), table_dir)
     remove_output(spark, staged)
     return touched

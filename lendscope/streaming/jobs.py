@@ -46,8 +46,10 @@ def _start(stream, checkpoint: str, available_now: bool, name: str) -> Streaming
 
 
 def _table_writer(table: str, key: Sequence[str]):
+    """Sink for an aggregation by ``key`` in update mode, which gives each key once per batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(batch.withColumn("batch_id", F.lit(batch_id)), table, key, ["batch_id"])
+        keyed_table.upsert(batch.withColumn("batch_id", F.lit(batch_id)), table, key, ["batch_id"], one_per_key=True)
 
     return write
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.split import stratified_split
 from lendscope.plans import current
-from lendscope.sources import landing
+from lendscope.sources import keyed_table, landing
 from lendscope.sources.keyed_table import upsert
 
 
@@ -71,3 +71,17 @@ def test_upsert_keeps_the_newest_row_in_the_files(spark, tmp_path):
         upsert(spark.createDataFrame(rows, schema), table, ["k"], ["at"], buckets=3)
     got = {tuple(r) for r in spark.read.parquet(table).select("k", "at", "note").collect()}
     assert got == {(1, 5, "a"), (2, 6, "new"), (3, 1, "d"), (None, 1, "c")} and spark.read.parquet(table).count() == 4
+
+
+def test_only_deliveries_that_merge_are_staged(spark, tmp_path, monkeypatch):
+    """The first rows go straight into the table, even after an empty delivery; later ones merge."""
+    staged = []
+    monkeypatch.setattr(keyed_table, "new_output_dir", lambda *_: staged.append(str(tmp_path / f"staged-{len(staged)}")) or staged[-1])
+    table, schema = str(tmp_path / "table"), "k bigint, at int, note string"
+    touched = []
+    for rows in ([], [(1, 5, "a"), (2, 5, None), (None, 1, "c")], [(1, 4, "late"), (2, 6, "new"), (None, 2, None)]):
+        touched.append(upsert(spark.createDataFrame(rows, schema), table, ["k"], ["at"], buckets=500, one_per_key=True))
+        assert len(staged) == (len(touched) == 3)
+    assert not touched[0] and len(touched[1]) == 3 and sorted(touched[2]) == touched[1]
+    got = {tuple(r) for r in spark.read.parquet(table).select("k", "at", "note").collect()}
+    assert got == {(1, 5, "a"), (2, 6, "new"), (None, 2, None)}
